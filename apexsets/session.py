@@ -9,6 +9,7 @@ generated ids so that every branch of a plan sees the same ones.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +31,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not conf:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder on shared storage"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder on shared storage"
+            )
+        # Local mode: one machine is the whole cluster, so a fresh temporary
+        # folder is as shared as any.
+        conf = tempfile.mkdtemp(prefix="apexsets-checkpoint-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
