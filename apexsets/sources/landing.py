@@ -41,18 +41,18 @@ LINES_SCHEMA = StructType([
 def read_landing_files(spark: SparkSession, root: str, pattern: str = "*/*/*") -> DataFrame:
     """Read the text files under ``root`` as ``(file, line_no, text)``.
 
-    ``file`` is the path relative to ``root``'s parent folder name, e.g.
-    ``landing/plain/dt=.../part.txt`` for ``root`` ``.../landing``.  Each file is
+    ``file`` is ``landing/`` followed by the path below ``root``, e.g.
+    ``landing/plain/dt=.../part.txt``; the format folder (``plain``,
+    ``keyed`` or ``tab``) decides how a file is parsed.  Each file is
     read whole (text files are read by one task each anyway) and split at LF;
     the text after the last LF is a line only when it is not empty.  CR is
     kept, as it is part of the line until parsed.
     """
     root = root.rstrip("/")
-    base = root.rsplit("/", 1)[-1]
     raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", False)
            .text(f"{root}/{pattern}")
            .select(F.input_file_name().alias("path"), F.col("value")))
-    rel = F.concat(F.lit(base + "/"), F.regexp_extract("path", "/" + base + "/(.*)$", 1))
+    rel = F.concat(F.lit("landing/"), F.regexp_extract("path", "/((plain|keyed|tab)/.*)$", 1))
     parts = F.split(F.col("value"), "\n", -1)
     # Drop the empty piece after a final newline.
     parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
