@@ -49,9 +49,8 @@ def read_landing_files(spark: SparkSession, root: str, pattern: str = "*/*/*") -
     kept, as it is part of the line until parsed.
     """
     root = root.rstrip("/")
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", False)
-           .text(f"{root}/{pattern}")
-           .select(F.input_file_name().alias("path"), F.col("value")))
+    raw = (spark.read.text(f"{root}/{pattern}", wholetext=True)
+           .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
     rel = F.concat(F.lit("landing/"), F.regexp_extract("path", "/((plain|keyed|tab)/.*)$", 1))
     parts = F.split(F.col("value"), "\n", -1)
     # Drop the empty piece after a final newline.
