@@ -31,7 +31,7 @@ SEPARATORS = SEPARATOR_CLASS + "+"
 # Byte order mark that some producers put before the first line of a file.
 BOM = "﻿"
 # A line made only of these characters can hold only sign-and-digit tokens.
-_ALLOWED_LINE = "^[0-9+\\- ,\\t\\r\\n]*$"
+ALLOWED_LINE = "^[0-9+\\- ,\\t\\r\\n]*$"
 
 STATUS_VALID = "valid"
 STATUS_EMPTY = "empty"
@@ -62,7 +62,7 @@ def line_status(line) -> Column:
     line = _col(line)
     toks = line_tokens(line)
     vals = _values(toks)
-    all_good = strip_bom(line).rlike(_ALLOWED_LINE) & (
+    all_good = strip_bom(line).rlike(ALLOWED_LINE) & (
         F.size(F.array_compact(vals)) == F.size(vals)
     )
     return (

@@ -54,7 +54,11 @@ def set_table(df: DataFrame, items: str = "items", by: Sequence[str] = (), key:
     cols = by + ([key] if key else []) + [F.col(items).alias("items")]
     t = df.select(*cols).where(F.size("items") > 0)
     if key is None:
-        t = t.distinct().withColumn("sid", F.monotonically_increasing_id())
+        # Signatures are CPU work on few bytes; spread the distinct sets over
+        # the configured shuffle width rather than the few partitions that
+        # adaptive coalescing would leave for so little data.
+        width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        t = t.distinct().repartition(width).withColumn("sid", F.monotonically_increasing_id())
     else:
         t = t.withColumn("sid", F.col(key).cast("bigint"))
     t = (t.withColumn("n", F.size("items").cast("bigint"))
@@ -106,65 +110,84 @@ def containment_join(left: DataFrame, right: DataFrame, by: Sequence[str] = (),
     if not strict:
         cond = cond & (F.col("sub_sid") != F.col("super_sid")) if left is right else cond
     cand = (join_null_safe(a, b, by + ["item", "salt"], condition=cond)
-            .select(*by, "sub_sid", "super_sid", "a_n", "a_items"))
+            .select(*by, "sub_sid", "super_sid", "a_n", "a_items", "item"))
     return verified_pairs(cand, right, by)
 
 
 def verified_pairs(cand: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Keep candidate pairs whose left items all occur in the right set.
 
-    ``cand`` holds ``(by..., sub_sid, super_sid, a_n, a_items)``.  Each left
-    item is looked up in the right side's postings with an equi-join on
-    ``(set id, item)``; a pair holds when all ``a_n`` items are found.  The
-    cost per pair is the size of the (usually small) left set, never that of
-    the right set, and every step is a plain join or aggregate.
+    ``cand`` holds ``(by..., sub_sid, super_sid, a_n, a_items, item)`` where
+    ``item`` is a left item already known to be in the right set (the join
+    key that produced the pair).  Every other left item is looked up in the
+    right side's postings with an equi-join on ``(set id, item)``; a pair
+    holds when all of them are found.  The cost per pair is the size of the
+    (usually small) left set, never that of the right set, and every step is a
+    plain join or aggregate.  Single-item left sets need no lookup.
     """
     by = list(by)
-    probes = cand.select(*by, "sub_sid", "super_sid", "a_n", F.explode("a_items").alias("item"))
+    single = cand.where(F.col("a_n") == 1).select(*by, "sub_sid", "super_sid")
+    probes = (cand.where(F.col("a_n") > 1)
+              .select(*by, "sub_sid", "super_sid", "a_n",
+                      F.explode(F.array_remove("a_items", F.col("item"))).alias("item")))
     right_items = right.select(F.col("sid").alias("super_sid"), F.explode("items").alias("item"))
     found = probes.join(right_items, ["super_sid", "item"], "left_semi")
-    return (found.groupBy(*by, "sub_sid", "super_sid", "a_n")
-            .agg(F.count(F.lit(1)).alias("found"))
-            .where(F.col("found") == F.col("a_n"))
-            .select(*by, "sub_sid", "super_sid"))
+    multi = (found.groupBy(*by, "sub_sid", "super_sid", "a_n")
+             .agg(F.count(F.lit(1)).alias("found"))
+             .where(F.col("found") == F.col("a_n") - 1)
+             .select(*by, "sub_sid", "super_sid"))
+    return single.unionByName(multi)
 
 
 def _probes(sets: DataFrame, post: DataFrame, support: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each set's rarest item within ``post``: ``(by..., sid, item, support)``."""
     by = list(by)
     own = sets.select(*by, "sid", F.explode("items").alias("item"))
+    # Any item of a set is a correct probe; the rarest is the cheapest.  Ties
+    # may go either way, which keeps the aggregate a hash aggregate.
+    s = F.coalesce(F.col("support"), F.lit(0))
     return (join_null_safe(own, support, by + ["item"], how="left")
             .groupBy(*by, "sid")
-            .agg(F.min(F.struct(F.coalesce(F.col("support"), F.lit(0)).alias("s"), F.col("item"))).alias("p"))
-            .select(*by, "sid", F.col("p.item").alias("item"), F.col("p.s").alias("support")))
+            .agg(F.min_by("item", s).alias("item"), F.min(s).alias("support")))
 
 
-def witness_dominated(sets: DataFrame, by: Sequence[str] = (), buckets: int = 8) -> DataFrame:
+def witness_dominated(sets: DataFrame, by: Sequence[str] = (), buckets: int = 16,
+                      min_support: int = 50) -> DataFrame:
     """Ids of sets shown dominated by a few likely witnesses.
 
-    For every item, the largest set holding it is taken in each of ``buckets``
-    hash buckets of set ids (a ``max_by`` that aggregates map-side, so a hot
-    item costs no more than a cold one).  Each set is tested exactly against
-    the witnesses of its rarest item.  Large sets hold many popular items, so
-    small sets of popular items, which have the longest candidate lists, are
-    usually settled here.  A set not found here may still be dominated.
+    Only sets whose rarest item is common (at least ``min_support`` postings)
+    take part: they are the sets with long candidate lists in the full join;
+    the others are cheap there.  For every item, the largest set holding it is
+    taken in each of ``buckets`` hash buckets of set ids (a ``max_by`` that
+    aggregates map-side, so a hot item costs no more than a cold one).  A set
+    is tested against the witnesses of its rarest item that are larger and
+    pass the signature test, and then exactly.  Large sets hold many popular
+    items, so small sets of popular items are usually settled here.  A set
+    not found here may still be dominated.
     """
     by = list(by)
     post = _postings(sets, by)
     support = post.groupBy(*by, "item").agg(F.count(F.lit(1)).alias("support"))
-    probe = _probes(sets, post, support, by)
-    wit = (post.groupBy(*by, "item", F.pmod(F.col("sid"), F.lit(buckets)).alias("bucket"))
-           .agg(F.max_by("sid", F.struct("n", "sid")).alias("w_sid"), F.max("n").alias("w_n"))
+    probe = _probes(sets, post, support, by).where(F.col("support") >= min_support)
+    wit = (post.join(support.where(F.col("support") >= min_support).select(*by, "item"), by + ["item"], "left_semi")
+           .groupBy(*by, "item", F.pmod(F.col("sid"), F.lit(buckets)).alias("bucket"))
+           .agg(F.max_by("sid", "n").alias("w_sid"))
            .drop("bucket"))
-    a = join_null_safe(probe, sets.select("sid", "n", "items"), ["sid"])
-    cand = (join_null_safe(a, wit, by + ["item"], condition=F.col("w_n") > F.col("n"))
+    w_sets = sets.select(F.col("sid").alias("w_sid"), F.col("n").alias("w_n"),
+                         F.col("sig1").alias("w_sig1"), F.col("sig2").alias("w_sig2"))
+    wit = wit.join(w_sets, "w_sid")
+    a = join_null_safe(probe, sets.select("sid", "n", "items", "sig1", "sig2"), ["sid"])
+    cond = ((F.col("w_n") > F.col("n"))
+            & signature_subset(F.col("sig1"), F.col("w_sig1"))
+            & signature_subset(F.col("sig2"), F.col("w_sig2")))
+    cand = (join_null_safe(a, wit, by + ["item"], condition=cond)
             .select(*by, F.col("sid").alias("sub_sid"), F.col("w_sid").alias("super_sid"),
-                    F.col("n").alias("a_n"), F.col("items").alias("a_items")))
+                    F.col("n").alias("a_n"), F.col("items").alias("a_items"), "item"))
     return verified_pairs(cand, sets, by).select(F.col("sub_sid").alias("sid")).distinct()
 
 
 def dominated_sids(sets: DataFrame, by: Sequence[str] = (), salt_rows: int = DEFAULT_SALT_ROWS,
-                   witnesses: bool = True) -> DataFrame:
+                   witnesses: bool = True, witness_min_support: int = 50) -> DataFrame:
     """Ids of sets that another set of the same group strictly contains.
 
     With ``witnesses`` a cheap first pass settles most dominated sets; the full
@@ -176,7 +199,7 @@ def dominated_sids(sets: DataFrame, by: Sequence[str] = (), salt_rows: int = DEF
     if not witnesses:
         pairs = containment_join(sets, sets, by, strict=True, salt_rows=salt_rows)
         return pairs.select(F.col("sub_sid").alias("sid")).distinct()
-    first = stable(witness_dominated(sets, by))
+    first = stable(witness_dominated(sets, by, min_support=witness_min_support))
     rest = stable(sets.join(first, "sid", "left_anti"))
     pairs = containment_join(rest, rest, by, strict=True, salt_rows=salt_rows)
     return first.unionByName(pairs.select(F.col("sub_sid").alias("sid")).distinct())

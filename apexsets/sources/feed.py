@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.itemsets import (
+    ALLOWED_LINE,
+    SEPARATORS,
     STATUS_EMPTY,
     STATUS_VALID,
     itemset_text,
@@ -20,6 +22,7 @@ from ..functions.itemsets import (
     line_tokens,
     parse_items,
     set_size,
+    strip_bom,
 )
 
 FEED_COLUMNS = ["id", "line", "user_id", "channel", "event_ts", "ingest_ts"]
@@ -60,11 +63,26 @@ def canonical_baskets(current: DataFrame) -> DataFrame:
 
 
 def canonical_rows(df: DataFrame, keep, line: str = "line") -> DataFrame:
-    """Rows of ``df`` whose line is valid, with ``items``, ``n`` and ``itemset``."""
+    """Rows of ``df`` whose line is valid, with ``items``, ``n`` and ``itemset``.
+
+    The line is split and cast once; validity and the canonical array are
+    both derived from those columns.
+    """
     keep = list(keep)
-    return (df.where(line_status(line) == STATUS_VALID)
-            .select(*keep, parse_items(line).alias("items"))
-            .select(*keep, "items", set_size("items").alias("n"), itemset_text("items").alias("itemset")))
+    cols = [c for c in keep if c != line]
+    s = strip_bom(line)
+    toks = (df.select(*cols, F.col(line).alias("_line"),
+                      F.array_remove(F.split(s, SEPARATORS), "").alias("_toks"),
+                      s.rlike(ALLOWED_LINE).alias("_chars"))
+            .select(*cols, "_line", "_toks", "_chars", F.col("_toks").try_cast("array<bigint>").alias("_vals")))
+    valid = (F.col("_line").isNotNull() & (F.size("_toks") > 0) & F.col("_chars")
+             & (F.size(F.array_compact("_vals")) == F.size("_vals")))
+    out = toks.where(valid).select(*cols, "_line", F.array_sort(F.array_distinct("_vals")).alias("items"))
+    if line in keep:
+        out = out.withColumnRenamed("_line", line)
+    else:
+        out = out.drop("_line")
+    return out.select(*keep, "items", set_size("items").alias("n"), itemset_text("items").alias("itemset"))
 
 
 def line_reason(line: str = "line"):

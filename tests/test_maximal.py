@@ -62,12 +62,13 @@ def _random_family(seed, n_sets, universe, max_len, hot=None):
     return fam
 
 
-@pytest.mark.parametrize("seed,salt_rows,witnesses", [(1, 20000, True), (2, 3, True), (3, 2, False), (4, 5, True)])
+@pytest.mark.parametrize("seed,salt_rows,witnesses", [(1, 20000, True), (2, 3, True), (3, 2, False), (4, 5, True),
+                                                     (7, 1, True), (8, 20000, False)])
 def test_random_families_against_brute_force(spark, seed, salt_rows, witnesses):
     fam = _random_family(seed, 120, 14, 7, hot=0)
     df = spark.createDataFrame([(i, s) for i, s in enumerate(fam)], "id long, items array<bigint>")
     sets = set_table(df)
-    dom = dominated_sids(sets, salt_rows=salt_rows, witnesses=witnesses)
+    dom = dominated_sids(sets, salt_rows=salt_rows, witnesses=witnesses, witness_min_support=1)
     got = {frozenset(r.items) for r in sets.join(dom, "sid", "left_anti").collect()}
     assert got == maximal(fam)
 
