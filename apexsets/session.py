@@ -49,14 +49,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint and cut its lineage.
+    """Materialise ``df`` as a Parquet table under the checkpoint folder and
+    read it back, cutting its lineage.
 
     Used where nondeterministic columns (generated ids) must be identical in
     every branch that reads them, even after a lost executor forces a
-    recomputation.
+    recomputation, and where one intermediate feeds several branches.  A
+    written table (rather than an RDD checkpoint) also gives the optimizer
+    measured sizes: an RDD checkpoint carries the plan's size *estimates*,
+    which for exploded or filtered data can be orders of magnitude too small
+    and would make Spark broadcast a large table.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner",
