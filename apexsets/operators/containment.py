@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.itemsets import proper_subset, signature, signature_subset, subset_or_equal
+from ..functions.itemsets import signature, signature_subset
 from ..session import join_null_safe, stable
 
 # Postings per (probe item, salt bucket) before a hot item is split further.
@@ -47,7 +47,7 @@ def set_table(df: DataFrame, items: str = "items", by: Sequence[str] = (), key:
     Returns ``(by..., [key,] items, n, sid, sig1, sig2)``.  Without ``key``
     the distinct non-empty sets per group are taken and ``sid`` is generated;
     with ``key`` (a unique row id such as a bundle id) every row is kept and
-    ``sid`` is that key.  Generated ids are pinned by a reliable checkpoint so
+    ``sid`` is that key.  Generated ids are pinned by writing the table once so
     that every branch of the plan sees the same ones.
     """
     by = list(by)

@@ -2,7 +2,7 @@
 
 Every public function takes ``(spark, data_dir)``, reads the tables under
 ``data_dir`` and returns a DataFrame.  The current, parsed baskets are built
-once per query and pinned with a reliable checkpoint, because most queries
+once per query and pinned as a written table, because most queries
 read them in several branches (sets, rows, users).
 """
 
@@ -21,7 +21,6 @@ from ..functions.itemsets import (
     STATUS_VALID,
     utc_date,
 )
-from ..operators.containment import maximal_set_table, set_table, containment_join
 from ..operators.maximal import covering_pairs, maximal_sets as maximal_of, strict_superset_pairs
 from ..session import stable
 from ..sources.feed import canonical_rows, current_baskets, quarantine, read_feed, read_table
@@ -42,17 +41,21 @@ class Baskets:
     def current(self) -> DataFrame:
         return current_baskets(self.feed())
 
-    def rows(self) -> DataFrame:
+    def parsed(self) -> DataFrame:
         """Current baskets with a valid line: ``id, line, user_id, channel,
-        event_ts, event_date, items, n, itemset``."""
+        event_ts, event_date, items, n, itemset`` (computed on use)."""
+        keep = ["id", "line", "user_id", "channel", "event_ts"]
+        return canonical_rows(self.current(), keep).withColumn("event_date", utc_date("event_ts"))
+
+    def rows(self) -> DataFrame:
+        """:meth:`parsed`, written once as a table for queries that read it
+        in several branches."""
         if self._rows is None:
-            keep = ["id", "line", "user_id", "channel", "event_ts"]
-            self._rows = stable(canonical_rows(self.current(), keep)
-                                .withColumn("event_date", utc_date("event_ts")))
+            self._rows = stable(self.parsed())
         return self._rows
 
     def canonical(self) -> DataFrame:
-        return self.rows().select("id", "items", "n", "itemset")
+        return self.parsed().select("id", "items", "n", "itemset")
 
     def maximal(self) -> DataFrame:
         """Distinct maximal sets ``(items, itemset, n)``, pinned once computed."""
@@ -127,7 +130,7 @@ def count_maximal(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverted index: one row per item of each current basket, carrying the
     whole set as text and its size."""
-    rows = Baskets(spark, data_dir).rows()
+    rows = Baskets(spark, data_dir).parsed()
     return rows.select(F.explode("items").alias("item"), "id", "itemset", "n")
 
 
@@ -144,7 +147,7 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item of each basket: the basket's larger items as canonical
     text ('' for its largest item) and the basket's size."""
-    rows = Baskets(spark, data_dir).rows()
+    rows = Baskets(spark, data_dir).parsed()
     return (rows.select("id", "n", "items", F.posexplode("items").alias("pos", "item"))
             .select("item", "id",
                     itemset_text(F.slice("items", F.col("pos") + 2, F.greatest(F.col("n") - F.col("pos") - 1, F.lit(0)).cast("int"))).alias("suffix"),
@@ -217,7 +220,7 @@ def maximal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets held by two or more current baskets, with counts of baskets and spellings."""
-    rows = Baskets(spark, data_dir).rows()
+    rows = Baskets(spark, data_dir).parsed()
     return (rows.groupBy("itemset")
             .agg(F.count(F.lit(1)).alias("n_baskets"),
                  F.count_distinct(spelling("line")).alias("n_spellings"),
@@ -275,7 +278,7 @@ def precondition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct canonical set keyed by the signed 32-bit base-31 hash of
     its canonical text.  The hash can collide; it is never used as identity."""
-    rows = Baskets(spark, data_dir).rows()
+    rows = Baskets(spark, data_dir).parsed()
     return rows.select("itemset").distinct().select("itemset", fingerprint_of("itemset").alias("fingerprint"))
 
 
@@ -335,7 +338,7 @@ def merge_daily_maximal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items used in current baskets that the item catalog lacks."""
-    rows = Baskets(spark, data_dir).rows()
+    rows = Baskets(spark, data_dir).parsed()
     catalog = read_table(spark, data_dir, "item_catalog").select("item")
     return (rows.select(F.explode("items").alias("item"), "id")
             .join(catalog, "item", "left_anti")
@@ -470,7 +473,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_sets(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct sets per event day plus an overall
     row (event_date null); relative standard deviation ``rsd``."""
-    rows = Baskets(spark, data_dir).rows()
+    rows = Baskets(spark, data_dir).parsed()
     return (rows.rollup("event_date")
             .agg(F.approx_count_distinct("itemset", rsd).cast("double").alias("distinct_sets_est"))
             .select("event_date", "distinct_sets_est"))
@@ -494,7 +497,7 @@ def approx_frequent_items(spark: SparkSession, data_dir: str, min_share: float =
 def approx_set_size_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of set size per channel (null a channel of its
     own) and the exact maximum."""
-    rows = Baskets(spark, data_dir).rows()
+    rows = Baskets(spark, data_dir).parsed()
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return (rows.groupBy("channel").agg(q.alias("q"), F.max("n").alias("max_n"))
             .select("channel", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"),

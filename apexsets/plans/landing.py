@@ -42,7 +42,7 @@ def _maximal_records(records: DataFrame) -> DataFrame:
 # -- job cores -----------------------------------------------------------------
 
 def with_generated_ids(valid: DataFrame) -> DataFrame:
-    """Give every row a unique 64-bit id, pinned by a reliable checkpoint so
+    """Give every row a unique 64-bit id, pinned by writing the table once so
     that every later step, and any recomputation, sees the same ids."""
     return stable(valid.withColumn("id", F.monotonically_increasing_id()))
 

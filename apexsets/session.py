@@ -1,10 +1,10 @@
 """Session helpers: the shared checkpoint folder and lineage cuts.
 
 Jobs that hand out ids or reuse an intermediate result in several branches
-cut lineage with a *reliable* checkpoint, written to the shared folder that
-the cluster names in ``spark.checkpoint.dir``.  A reliable checkpoint
-survives the loss of the executor that computed it, and pins values such as
-generated ids so that every branch of a plan sees the same ones.
+cut lineage by writing it once as a table in the shared folder that the
+cluster names in ``spark.checkpoint.dir``.  A written table survives the
+loss of the executor that computed it, and pins values such as generated
+ids so that every branch of a plan sees the same ones.
 """
 
 from __future__ import annotations

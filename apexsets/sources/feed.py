@@ -19,8 +19,6 @@ from ..functions.itemsets import (
     STATUS_VALID,
     itemset_text,
     line_status,
-    line_tokens,
-    parse_items,
     set_size,
     strip_bom,
 )
@@ -105,5 +103,5 @@ def quarantine(feed: DataFrame) -> DataFrame:
 
 __all__ = [
     "FEED_COLUMNS", "read_table", "read_feed", "current_baskets", "canonical_baskets",
-    "canonical_rows", "line_reason", "quarantine", "line_tokens",
+    "canonical_rows", "line_reason", "quarantine",
 ]

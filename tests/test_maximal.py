@@ -3,8 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
-
 from apexsets.functions.itemsets import canonical_items
 from apexsets.operators.containment import containment_join, dominated_sids, set_table
 from apexsets.operators.maximal import maximal_sets, strict_superset_pairs
