@@ -2,7 +2,7 @@
 
 Every public function takes ``(spark, data_dir)``, reads the tables under
 ``data_dir`` and returns a DataFrame.  The current, parsed baskets are built
-once per query and pinned as a written table, because most queries
+once per query and pinned with a reliable checkpoint, because most queries
 read them in several branches (sets, rows, users).
 """
 
@@ -48,8 +48,8 @@ class Baskets:
         return canonical_rows(self.current(), keep).withColumn("event_date", utc_date("event_ts"))
 
     def rows(self) -> DataFrame:
-        """:meth:`parsed`, written once as a table for queries that read it
-        in several branches."""
+        """:meth:`parsed`, checkpointed once for queries that read it in
+        several branches."""
         if self._rows is None:
             self._rows = stable(self.parsed())
         return self._rows

@@ -1,9 +1,9 @@
 """Session helpers: the shared checkpoint folder and lineage cuts.
 
 Jobs that hand out ids or reuse an intermediate result in several branches
-cut lineage by writing it once as a table in the shared folder that the
-cluster names in ``spark.checkpoint.dir``.  A written table survives the
-loss of the executor that computed it, and pins values such as generated
+cut lineage with a reliable checkpoint in the shared folder that the
+cluster names in ``spark.checkpoint.dir``.  A reliable checkpoint survives
+the loss of the executor that computed it, and pins values such as generated
 ids so that every branch of a plan sees the same ones.
 """
 
@@ -49,21 +49,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table under the checkpoint folder and
-    read it back, cutting its lineage.
+    """Materialise ``df`` with a reliable checkpoint in the checkpoint folder
+    and cut its lineage.
 
     Used where nondeterministic columns (generated ids) must be identical in
     every branch that reads them, even after a lost executor forces a
-    recomputation, and where one intermediate feeds several branches.  A
-    written table (rather than an RDD checkpoint) also gives the optimizer
-    measured sizes: an RDD checkpoint carries the plan's size *estimates*,
-    which for exploded or filtered data can be orders of magnitude too small
-    and would make Spark broadcast a large table.
+    recomputation, and where one intermediate feeds several branches.  The
+    checkpoint keeps the partitioning of ``df``, so the CPU-heavy steps after
+    it keep their parallelism.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "table")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner",
