@@ -68,6 +68,29 @@ def merge_maximal(results: DataFrame, items: str = "items", by: Sequence[str] =
     return maximal_sets(results, items, by)
 
 
+def merge_new_sets(maximal: DataFrame, new_rows: DataFrame, items: str = "items",
+                   salt_rows: int = DEFAULT_SALT_ROWS) -> DataFrame:
+    """Maximal sets of ``maximal`` (already maximal, e.g. yesterday's result)
+    together with the sets of ``new_rows``: ``(items, itemset, n)``.
+
+    Because ``maximal`` is an antichain, only two questions remain: which new
+    sets lie inside another set of the pool, and which old sets lie inside a
+    new set.  The second join probes each old set by its rarest item among
+    the *new* sets' postings; an old set holding any item the new rows lack
+    gets no candidate at all.  The work therefore follows the size of the new
+    rows, not of the accumulated result.
+    """
+    old = maximal.select(F.col(items).alias("items"))
+    new = new_rows.select(F.col(items).alias("items"))
+    pool = set_table(old.unionByName(new), "items")
+    fresh = stable(pool.join(new.distinct(), "items", "left_semi"))
+    beaten_new = containment_join(fresh, pool, strict=True, salt_rows=salt_rows).select(F.col("sub_sid").alias("sid"))
+    beaten_old = containment_join(pool, fresh, strict=True, salt_rows=salt_rows).select(F.col("sub_sid").alias("sid"))
+    dominated = beaten_new.unionByName(beaten_old).distinct()
+    return (pool.join(dominated, "sid", "left_anti")
+            .select("items", itemset_text("items").alias("itemset"), "n"))
+
+
 def layers(rows: DataFrame, items: str = "items", max_rounds: int = 10000) -> DataFrame:
     """Peel distinct sets into layers: ``(items, layer)``.
 

@@ -114,3 +114,14 @@ def test_plan_has_no_cartesian_or_python(spark):
     plan = maximal_sets(df)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_merge_new_sets_against_brute_force(spark, seed):
+    from apexsets.operators.maximal import merge_new_sets
+    old_fam = _random_family(seed, 60, 10, 5, hot=1)
+    new_fam = _random_family(seed + 100, 30, 12, 6, hot=1)
+    old = maximal_sets(spark.createDataFrame([(i, s) for i, s in enumerate(old_fam)], "id long, items array<bigint>"))
+    new = spark.createDataFrame([(i, s) for i, s in enumerate(new_fam)], "id long, items array<bigint>")
+    got = {frozenset(r.items) for r in merge_new_sets(old, new).collect()}
+    assert got == maximal(old_fam + new_fam)
