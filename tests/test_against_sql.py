@@ -73,3 +73,22 @@ def test_query_matches_sql(spark, sf001, con, name):
     got = spark_rows(ALL[name](spark, sf001))
     want = duck_rows(con, SQL[name])
     assert got == want, diff(got, want)
+
+
+ODD = ["current_baskets", "canonical_baskets", "quarantine_bad_lines", "maximal_sets", "maximal_rows",
+       "maximal_lines", "count_maximal", "feed_quality_report", "parse_keyed_lines", "canonical_tags",
+       "maximal_sets_per_channel", "bundle_support"]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    import os
+    return os.path.join(data_root, "odd")
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_odd_tables_match_sql(spark, odd_dir, name):
+    # The odd tables hold nulls, repeated rows and repeated keys.
+    got = spark_rows(ALL[name](spark, odd_dir))
+    want = duck_rows(duck(odd_dir), SQL[name])
+    assert got == want, diff(got, want)
