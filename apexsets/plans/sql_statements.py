@@ -25,7 +25,7 @@ def _load(name: str) -> str:
     return text
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name → DuckDB SQL, for every query that has a stated result."""
     out = {}
     for f in sorted(HERE.glob("*.sql")):

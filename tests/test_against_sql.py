@@ -3,7 +3,7 @@
 import pytest
 
 from apexsets.plans import baskets, landing, structure, tags
-from apexsets.plans.reference_sql import reference_sql
+from apexsets.plans.sql_statements import sql_statements
 from compare import diff, duck, duck_rows, spark_rows
 
 QUERIES = {
@@ -60,7 +60,7 @@ OPTIONAL = {
     "maximal_tag_rows": tags.maximal_tag_rows,
 }
 ALL = {**QUERIES, **OPTIONAL}
-SQL = reference_sql()
+SQL = sql_statements()
 
 
 @pytest.fixture(scope="module")
