@@ -2,12 +2,51 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from apexsets.llm.bpe import decoder, encoder
+from apexsets.llm.decontamination import benchmark_matches
 from apexsets.llm.minhash import near_duplicates
 from apexsets.llm.tables import read_table
+from apexsets.llm.token_files import read_token_files, write_token_files
+from apexsets.session import scratch_path
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items: words hit, and which items."""
+    found = benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"])))
+    hit = F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["words"] - 1))))
+    return (found.select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), items.alias("items"))
+            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary, decode it again, and give digests of both."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    return (read_table(spark, data_dir, "documents").select("doc_id", encoder(path)("text").alias("ids"))
+            .select("doc_id", "ids", decoder(path)("ids").alias("decoded"))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near copies among all documents and mark the one of each group to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and read back where each one lies, with a checksum of its ids."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
