@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from apexsets.llm.bpe import decoder, encoder
 from apexsets.llm.decontamination import benchmark_matches
+from apexsets.llm.language import language_of, learn_languages
 from apexsets.llm.minhash import near_duplicates
-from apexsets.llm.tables import read_table
+from apexsets.llm.quality import class_probability, learn_quality
+from apexsets.llm.tables import fold_of, read_table
 from apexsets.llm.token_files import read_token_files, write_token_files
 from apexsets.session import scratch_path
 
@@ -50,3 +52,20 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"), end_id=1)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold_of("doc_id", 3) == 1
+    found = language_of(learn_languages(docs.where(~held_out)))("text")
+    return (docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, having learned from four fifths of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold_of("doc_id", 5) == 0
+    score = class_probability(learn_quality(docs, labels.where(~held_out)))("text")
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apexsets.session import scratch_path
@@ -27,12 +27,15 @@ def fold_of(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
-def bounded_sample(df: DataFrame, id_col: str, most_rows: int) -> DataFrame:
+def bounded_sample(df: DataFrame, id_col: str, most_rows: int, by: str | None = None) -> DataFrame:
     """About `most_rows` rows of `df`, or all if there are fewer, chosen by a hash of the id.
 
-    For fitting classifiers only.  The choice does not depend on row order or partitioning.
+    With `by`, every value of that column gets an equal part of the rows, as far
+    as it has them.  For fitting classifiers only.  The choice does not depend on
+    row order or partitioning.
     """
-    rows = df.count()
-    if rows <= most_rows:
-        return df
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1_000_000)) < int(1_000_000 * most_rows / rows))
+    group = F.col(by) if by else F.lit(1)
+    sizes = df.groupBy(group.alias("group")).agg(F.count("*").alias("rows"))
+    share = sizes.select("group", (F.lit(float(most_rows)) / F.count("*").over(Window.partitionBy()) / F.col("rows")).alias("share"))
+    place = F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1_000_000)) / 1_000_000
+    return df.join(F.broadcast(share), group.eqNullSafe(F.col("group"))).where(place < F.col("share")).drop("group", "share")

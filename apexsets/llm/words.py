@@ -19,6 +19,8 @@ _BYTES = np.arange(256)
 FOLD = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
 #: Words of letters and digits: 0-9, a-z and all bytes of non-ASCII characters.
 ALNUM = ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80)
+#: Words of letters: a-z and all bytes of non-ASCII characters.
+LETTERS = ALNUM & (_BYTES >= 0x61)
 #: Words between ASCII white space.
 NON_SPACE = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 
@@ -72,6 +74,18 @@ class Words:
         return mix((self.prefix[ends] - self.prefix[starts]) * down[starts])
 
 
+    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all runs of `size` bytes inside words, and the word that each lies in."""
+        made = np.maximum(self.ends - self.starts - size + 1, 0)
+        word = np.repeat(np.arange(len(made)), made)
+        at = np.arange(len(word)) + np.repeat(self.starts - (np.cumsum(made) - made), made)
+        return self.hash_spans(at, at + size), word
+
+    def owners(self) -> np.ndarray:
+        """The text, counted from `lo`, that each word stands in."""
+        return np.repeat(np.arange(self.hi - self.lo), self.counts)
+
+
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and the offsets of a string or binary column; null counts as empty."""
     if texts.null_count:
@@ -84,16 +98,17 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), bounds.astype(np.int64)
 
 
-def words_of(texts: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
+def words_of(texts: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = CHUNK_BYTES, fold: bool = True) -> Iterator[Words]:
     """Yield the words of all texts, in chunks of whole texts of about `chunk_bytes`.
 
-    Upper-case ASCII letters count as lower case.  Null and empty texts have no words.
+    With `fold`, upper-case ASCII letters count as lower case.  Null and empty texts have no words.
     """
     data, bounds = text_buffers(texts)
     lo, n = 0, len(texts)
     while lo < n:
         hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + chunk_bytes, "right")) - 1)
-        text = FOLD[data[bounds[lo] : bounds[hi]]]
+        text = data[bounds[lo] : bounds[hi]]
+        text = FOLD[text] if fold else text
         cuts = bounds[lo : hi + 1] - bounds[lo]
         inside = np.zeros(len(text) + 1, bool)
         inside[:-1] = word_bytes[text]
@@ -102,7 +117,8 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = CHUNK_B
         begins[cuts] = inside[cuts]
         closes = np.zeros(len(text) + 1, bool)
         closes[1:] = inside[:-1] & ~inside[1:]
-        closes[cuts[1:]] |= inside[cuts[1:] - 1] & (cuts[1:] > cuts[:-1])
+        full = cuts[1:][cuts[1:] > cuts[:-1]]
+        closes[full[inside[full - 1]]] = True
         starts = np.flatnonzero(begins)
         up, _ = _power_tables(len(text) + 1)
         prefix = np.zeros(len(text) + 1, np.uint64)
