@@ -23,6 +23,8 @@ TRAINING_ROWS = 6_000
 BUCKETS = 1 << 16
 DIMENSIONS = 8
 GRAM_BYTES = (2, 4)
+#: The feature of words that repeat the word before them.
+REPEATED = 0
 EPOCHS = 5
 LEARNING_RATE = 0.5
 
@@ -30,11 +32,14 @@ LEARNING_RATE = 0.5
 def features_of(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For chunks of texts: first and last text, feature buckets, and the text of each.
 
-    Case is kept: it tells shouting from prose.
+    Case is kept: it tells shouting from prose.  All words that repeat the word
+    before them share one more feature, which shows babble.
     """
     for words in words_of(texts, NON_SPACE, fold=False):
         owner = words.owners()
-        buckets, texts_of = [words.hashes], [owner]
+        hashes = words.hashes
+        again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1]))
+        buckets, texts_of = [hashes, np.full(len(again), REPEATED, np.uint64)], [owner, owner[again]]
         for size in GRAM_BYTES:
             hashes, word = words.grams(size)
             buckets.append(hashes + np.uint64(size))

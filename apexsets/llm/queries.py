@@ -14,6 +14,7 @@ from apexsets.llm.minhash import near_duplicates
 from apexsets.llm.quality import class_probability, learn_quality
 from apexsets.llm.tables import fold_of, read_table
 from apexsets.llm.token_files import read_token_files, write_token_files
+from apexsets.llm.toxicity import learn_toxicity, toxicity_of
 from apexsets.session import scratch_path
 
 
@@ -69,3 +70,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold_of("doc_id", 5) == 0
     score = class_probability(learn_quality(docs, labels.where(~held_out)))("text")
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, having learned from three quarters of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold_of("doc_id", 4) == 2
+    score = toxicity_of(learn_toxicity(docs, labels.where(~held_out)))("text")
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
