@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from apexsets.llm.bpe import decoder, encoder
 from apexsets.llm.decontamination import benchmark_matches
+from apexsets.llm.embeddings import near_embeddings
 from apexsets.llm.language import language_of, learn_languages
+from apexsets.llm.lm_scoring import score_texts
 from apexsets.llm.minhash import near_duplicates
 from apexsets.llm.quality import class_probability, learn_quality
 from apexsets.llm.tables import fold_of, read_table
@@ -78,3 +80,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold_of("doc_id", 4) == 2
     score = toxicity_of(learn_toxicity(docs, labels.where(~held_out)))("text")
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a language model of four fifths of them, and by word counts alone."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold_of("doc_id", 5) == 1
+    found = score_texts(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link near-equal embeddings of the same label and mark the one of each group to keep."""
+    return near_embeddings(read_table(spark, data_dir, "embeddings"))
