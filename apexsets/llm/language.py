@@ -74,7 +74,7 @@ class LanguageModel:
 
 def fit_language_model(texts: pa.Array, langs: pa.Array) -> LanguageModel:
     """Learn from whole texts in known languages."""
-    names = sorted(set(langs.to_pylist()))
+    names = sorted(set(langs.to_pylist())) or [UNDETERMINED]
     number = np.array([names.index(x) for x in langs.to_pylist()], np.int64)
     counts, scripts = np.zeros((len(names), BUCKETS)), np.zeros((len(names), len(SCRIPTS)))
     for words in words_of(texts, LETTERS):
@@ -142,6 +142,7 @@ def language_of(model: LanguageModel) -> Callable[[Column | str], Column]:
     span says which words, counted from 0, are in one language.  A null text, or
     one without letters, is `und` with score 0 and no spans.  Ties go to the
     language that sorts first.
+    A model that learned no language calls every text `und`.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 
@@ -161,7 +162,7 @@ def language_of(model: LanguageModel) -> Callable[[Column | str], Column]:
             heads = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (labels[1:] != labels[:-1]))) if len(owner) else owner
             spans = pa.StructArray.from_arrays([names.take(pa.array(labels[heads])), pa.array(place[heads], pa.int32()),
                                                 pa.array(np.diff(np.append(heads, len(owner))), pa.int32())], ["lang", "first_word", "words"])
-            score = np.where(counts > 0, letters[np.arange(n), np.minimum(top, len(names) - 1)] / np.maximum(letters.sum(axis=1), 1), 0.0)
+            score = np.where((counts > 0) & (model.languages != [UNDETERMINED]), letters[np.arange(n), np.minimum(top, len(names) - 1)] / np.maximum(letters.sum(axis=1), 1), 0.0)
             bounds = pa.array(np.searchsorted(owner[heads], np.arange(n + 1)), pa.int32())
             parts.append(pa.StructArray.from_arrays([names.take(pa.array(top)), pa.array(score), pa.ListArray.from_arrays(bounds, spans)], ["lang", "score", "spans"]))
         return pa.concat_arrays(parts)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from apexsets.llm.bpe import decoder, encoder
 from apexsets.llm.decontamination import benchmark_matches
 from apexsets.llm.embeddings import near_embeddings
+from apexsets.llm.html_text import learn_blocks, main_text
 from apexsets.llm.language import language_of, learn_languages
 from apexsets.llm.lm_scoring import score_texts
 from apexsets.llm.minhash import near_duplicates
@@ -93,3 +94,10 @@ def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link near-equal embeddings of the same label and mark the one of each group to keep."""
     return near_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return (pages.select("page_id", "url", main_text(learn_blocks(pages))("html").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))

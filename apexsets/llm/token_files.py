@@ -68,7 +68,7 @@ class Codes:
                 break
             blocks = places // BLOCK_BITS
             own = np.unpackbits(bits.reshape(-1, BLOCK_BITS // 8)[blocks], axis=1)
-            before = (own * (np.arange(BLOCK_BITS) < (places % BLOCK_BITS)[:, None])).sum(axis=1)
+            before = (own * (np.arange(BLOCK_BITS) < (places % BLOCK_BITS)[:, None])).sum(axis=1, dtype=np.int64)
             places = ranks[blocks].astype(np.int64) + before
             ids[asked] |= self.levels[level][places].astype(np.uint32) << np.uint32(CHUNK_BITS * level)
         return ids

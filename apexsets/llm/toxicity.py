@@ -113,6 +113,7 @@ class ToxicityModel:
 def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     """Find voters, weigh them, and train the classifier on their posterior labels.  Repeated texts count once."""
     _, once = np.unique(np.array([hash(t) for t in texts.to_pylist()]), return_index=True)
+    once.sort()
     texts, labels = texts.take(pa.array(once)), labels[once]
     rows, kinds = presence(texts)
     names, place = np.unique(kinds, return_inverse=True)
