@@ -2,8 +2,8 @@
 
 1. Texts with equal shingle sets form one class; only the class with its
    smallest id goes on.
-2. Each set gets 128 minima.  Groups of four minima are band keys; the low
-   four bits of every minimum are packed into a 64-byte sketch, in bit planes.
+2. Each set gets 256 minima.  Groups of four of the first 128 are band keys; the
+   low four bits of every minimum are packed into a 128-byte sketch, in bit planes.
 3. Sets that share a band key are candidates.  Counting equal sketch positions
    and correcting for chance collisions estimates their similarity.
 4. Candidates are confirmed on their full shingle sets.
@@ -33,10 +33,14 @@ from apexsets.session import stable
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-MINIMA = 128
+MINIMA = 256
+#: The minima that band keys are made of.
+BANDED_MINIMA = 128
 BAND_ROWS = 4
 KEPT_BITS = 4
 PLANE_WORDS = MINIMA // 64
+#: How many standard deviations a sketch may underestimate a pair that is still confirmed.
+DEVIATIONS = 3
 #: Members of one band group that a task compares with the group at a time.
 GROUP_SLICE = 1000
 
@@ -44,7 +48,7 @@ _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, MINIMA, dtype=np.ui
 
 
 def minima_of(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The 128 minima of each non-empty set, as 32-bit numbers."""
+    """The 256 minima of each non-empty set, as 32-bit numbers."""
     out = np.empty((len(bounds) - 1, MINIMA), np.uint32)
     for k, factor in enumerate(_MULTIPLIERS):
         out[:, k] = np.minimum.reduceat(shingles * factor >> np.uint64(32), bounds[:-1])
@@ -52,14 +56,14 @@ def minima_of(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def band_keys(minima: np.ndarray) -> np.ndarray:
-    keys = np.zeros((len(minima), MINIMA // BAND_ROWS), np.uint64)
+    keys = np.zeros((len(minima), BANDED_MINIMA // BAND_ROWS), np.uint64)
     for row in range(BAND_ROWS):
-        keys = mix(keys + minima[:, row::BAND_ROWS] + np.uint64(1))
+        keys = mix(keys + minima[:, row:BANDED_MINIMA:BAND_ROWS] + np.uint64(1))
     return mix(keys + np.arange(keys.shape[1], dtype=np.uint64)).view(np.int64)
 
 
 def sketches(minima: np.ndarray) -> np.ndarray:
-    """The kept low bits, one plane of 128 bits per bit, as 64-bit words."""
+    """The kept low bits, one plane of 256 bits per bit, as 64-bit words."""
     planes = [np.packbits(minima >> bit & 1, axis=1) for bit in range(KEPT_BITS)]
     return np.ascontiguousarray(np.concatenate(planes, axis=1)).view(np.int64)
 
@@ -72,7 +76,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = sizes > 0
             starts = np.append(bounds[:-1][full], bounds[-1])
             set_keys = np.zeros((2, len(sizes)), np.uint64)
-            bands = np.zeros((len(sizes), MINIMA // BAND_ROWS), np.int64)
+            bands = np.zeros((len(sizes), BANDED_MINIMA // BAND_ROWS), np.int64)
             sketch = np.zeros((len(sizes), KEPT_BITS * PLANE_WORDS), np.int64)
             if full.any():
                 for k in range(2):
@@ -165,7 +169,7 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     estimate = estimated_similarity(F.col("sketch_a"), F.col("sketch_b"))
     chance = 2.0 ** -KEPT_BITS
     hit = SIMILARITY_PERCENT / 100 * (1 - chance) + chance
-    doubt = 4 * (hit * (1 - hit) / MINIMA) ** 0.5 / (1 - chance)
+    doubt = DEVIATIONS * (hit * (1 - hit) / MINIMA) ** 0.5 / (1 - chance)
     least, sure = SIMILARITY_PERCENT / 100 - doubt, SIMILARITY_PERCENT / 100
 
     side = lambda x: sets.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n").alias(f"n_{x}"))
