@@ -30,7 +30,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 #: A space inside or at the end of white space.  Without one, every space begins a piece.
 INNER_SPACE = re.compile(r"\s (?!\S)")
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED = 100
 #: The bits of a heap entry that hold a symbol's place; the rank is above them.
 PLACE = (1 << 32) - 1
