@@ -36,8 +36,6 @@ from ..session import join_null_safe, stable
 
 # Postings per (probe item, salt bucket) before a hot item is split further.
 DEFAULT_SALT_ROWS = 20000
-# Upper bound on buckets per item; partitioning only, every pair is still produced.
-MAX_SALTS = 4096
 
 
 def set_table(df: DataFrame, items: str = "items", by: Sequence[str] = (), key: str | None = None,
@@ -72,7 +70,7 @@ def _postings(sets: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _salts(support_col, salt_rows: int):
-    return F.least(F.greatest(F.ceil(support_col / F.lit(salt_rows)), F.lit(1)), F.lit(MAX_SALTS)).cast("int")
+    return F.greatest(F.ceil(support_col / F.lit(salt_rows)), F.lit(1)).cast("int")
 
 
 def containment_join(left: DataFrame, right: DataFrame, by: Sequence[str] = (), strict: bool = True,
@@ -98,7 +96,10 @@ def containment_join(left: DataFrame, right: DataFrame, by: Sequence[str] = (),
                  F.col("items").alias("a_items"),
                  F.explode(F.sequence(F.lit(0), _salts(F.col("support"), salt_rows) - 1)).alias("salt")))
 
-    b = (join_null_safe(post, support, by + ["item"])
+    # Only hot items need more than one bucket.  They are few, so their table is
+    # small beside the postings, which then need not be shuffled by item unsalted.
+    hot = support.where(F.col("support") > salt_rows)
+    b = (join_null_safe(post, hot, by + ["item"], how="left").withColumn("support", F.coalesce("support", F.lit(1)))
          .select(*by, "item", F.col("sid").alias("super_sid"), F.col("n").alias("b_n"),
                  F.col("sig1").alias("b_sig1"), F.col("sig2").alias("b_sig2"),
                  F.pmod(F.col("sid"), _salts(F.col("support"), salt_rows).cast("bigint")).cast("int").alias("salt")))

@@ -91,7 +91,7 @@ def merge_new_sets(maximal: DataFrame, new_rows: DataFrame, items: str = "items"
             .select("items", itemset_text("items").alias("itemset"), "n"))
 
 
-def layers(rows: DataFrame, items: str = "items", max_rounds: int = 10000) -> DataFrame:
+def layers(rows: DataFrame, items: str = "items") -> DataFrame:
     """Peel distinct sets into layers: ``(items, layer)``.
 
     A set's layer is 1 plus the length of the longest chain of strict
@@ -103,7 +103,7 @@ def layers(rows: DataFrame, items: str = "items", max_rounds: int = 10000) -> Da
     sets = set_table(rows, items)
     pairs = stable(containment_join(sets, sets, strict=True))
     level = stable(sets.select("sid", F.lit(1).alias("layer")))
-    for _ in range(max_rounds):
+    while True:
         up = (pairs.join(level.withColumnRenamed("sid", "super_sid"), "super_sid")
               .groupBy("sub_sid").agg((F.max("layer") + 1).alias("cand")))
         nxt = stable(level.join(up, level["sid"] == up["sub_sid"], "left")
@@ -115,7 +115,7 @@ def layers(rows: DataFrame, items: str = "items", max_rounds: int = 10000) -> Da
     return sets.join(level, "sid").select("items", F.col("layer").cast("int").alias("layer"))
 
 
-def components(set_ids: DataFrame, edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def components(set_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components by smallest-label propagation.
 
     ``set_ids`` holds ``(node, label)`` with each node's starting label (the
@@ -126,7 +126,7 @@ def components(set_ids: DataFrame, edges: DataFrame, max_rounds: int = 10000) ->
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = stable(both)
     lab = stable(set_ids.select("node", "label"))
-    for _ in range(max_rounds):
+    while True:
         nb = (both.join(lab.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
               .groupBy("a").agg(F.min("nl").alias("nl")))
         nxt = stable(lab.join(nb, lab["node"] == nb["a"], "left")

@@ -39,6 +39,9 @@ JOBS = {
 }
 
 
+KINDS = {parse_plain: "plain", parse_keyed: "keyed", parse_tab: "tab"}
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -68,7 +71,7 @@ def run(spark: SparkSession, job: str, src: str, dst: str, map_partitions: int |
     if shuffle_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     try:
-        lines = read_landing_files(spark, src)
+        lines = read_landing_files(spark, src, KINDS[parser])
         if map_partitions:
             lines = lines.repartition(map_partitions)
         lines = stable(lines)

@@ -14,7 +14,7 @@ many ingestion systems do) take the same path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -38,25 +38,29 @@ LINES_SCHEMA = StructType([
 ])
 
 
-def read_landing_files(spark: SparkSession, root: str, pattern: str = "*/*/*") -> DataFrame:
-    """Read the text files under ``root`` as ``(file, line_no, text)``.
+def read_landing_files(spark: SparkSession, source: str, kind: str = "plain") -> DataFrame:
+    """Read text files as ``(file, line_no, text)``.
 
-    ``file`` is ``landing/`` followed by the path below ``root``, e.g.
-    ``landing/plain/dt=.../part.txt``; the format folder (``plain``,
-    ``keyed`` or ``tab``) decides how a file is parsed.  Each file is
-    read whole (text files are read by one task each anyway) and split at LF;
-    the text after the last LF is a line only when it is not empty.  CR is
-    kept, as it is part of the line until parsed.
+    ``source`` is a file, a folder of any depth, or a glob.  ``file`` is
+    ``landing/`` followed by the path from its format folder (``plain``,
+    ``keyed`` or ``tab``) on, e.g. ``landing/plain/dt=.../part.txt``; files
+    outside such a folder count as ``kind``.  Lines end at LF, and a final LF
+    opens no further line.  CR is kept, as it is part of the line until parsed;
+    a file's byte order mark is not.
+
+    Large files are read in splits: a line's number is its place in its split
+    plus the lines of all earlier splits of the file.
     """
-    root = root.rstrip("/")
-    raw = (spark.read.text(f"{root}/{pattern}", wholetext=True)
-           .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
-    rel = F.concat(F.lit("landing/"), F.regexp_extract("path", "/((plain|keyed|tab)/.*)$", 1))
-    parts = F.split(F.col("value"), "\n", -1)
-    # Drop the empty piece after a final newline.
-    parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (raw.select(rel.alias("file"), F.posexplode(parts).alias("pos", "text"))
-            .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "text"))
+    raw = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(source)
+           .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+                   F.monotonically_increasing_id().alias("place"), F.col("value").alias("text")))
+    splits = raw.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("path", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    known = F.regexp_extract("path", "/((plain|keyed|tab)/.*)$", 1)
+    name = F.when(known != "", known).otherwise(F.concat(F.lit(kind), F.regexp_extract("path", "^[^:]*:/*(/.*)$", 1)))
+    return (raw.join(splits, ["path", "split"])
+            .select(F.concat(F.lit("landing/"), name).alias("file"), (F.col("place") + F.col("shift")).alias("line_no"), "text"))
 
 
 def read_landed_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +70,13 @@ def read_landed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_text(text="text") -> Column:
     """Drop one leading U+FEFF and one trailing CR."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(F.regexp_replace(c, "^" + BOM, ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^" + BOM, ""), r"\r\z", "")
 
 
 def parse_id(text: Column) -> Column:
     """A decimal id: spaces trimmed, optional sign and ASCII digits in signed 64 bits; else null."""
     t = F.regexp_replace(text, "^ +| +$", "")
-    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def parse_plain(lines: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def test_read_and_parse(spark):
     root = _landing()
     lines = read_landing_files(spark, root)
     got = {(r.file, r.line_no): r.text for r in lines.collect()}
-    assert got[("landing/plain/dt=1/a.txt", 1)] == "﻿1 2 3\r"
+    assert got[("landing/plain/dt=1/a.txt", 1)] == "1 2 3\r"  # the byte order mark is not text
     assert got[("landing/plain/dt=1/a.txt", 4)] == ""
     assert ("landing/plain/dt=1/a.txt", 7) not in got
     plain = {r.line_no: (r.line, r.status) for r in parse_plain(lines).collect()}
@@ -64,3 +64,22 @@ def test_job_writes_result_and_refuses_existing_output(spark):
         pass
     out2 = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
     assert jobs.run(spark, "tab-to-plain", root, out2) == 2
+
+
+def test_line_numbers_hold_across_splits_and_depths(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "landing")
+    texts = {"plain/top.txt": "".join(f"{i} {i + 1}\n" for i in range(300)), "plain/a/b/c/deep.txt": "5 6\r\r\n\n7"}
+    for name, text in texts.items():
+        _write(root, name, text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        lines = read_landing_files(spark, root)
+        assert lines.rdd.getNumPartitions() > 0
+        got = {(r.file, r.line_no): r.text for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    wanted = {(f"landing/{n}", i): line for n, t in texts.items() for i, line in enumerate(t.removesuffix("\n").split("\n"), 1)}
+    assert got == wanted
+    one = read_landing_files(spark, f"{root}/plain/a/b/c/*.txt")
+    assert {r.line_no: r.line for r in parse_plain(one).collect()} == {1: "5 6\r", 2: "", 3: "7"}
