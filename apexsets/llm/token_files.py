@@ -6,8 +6,8 @@ alone, and so on.  A directory with the number of set bits before every 512th
 place finds an id's place in the next level, so any token is read without
 decoding its neighbours.
 
-A file set is a Parquet folder whose rows are segments of about a million
-tokens, in order of the documents' ids.  Spark's commit protocol makes each
+A file set is a Parquet folder whose rows are segments of a few megabytes of
+text, in order of the documents' ids.  Spark's commit protocol makes each
 write whole, on any storage that Spark reaches.
 """
 
@@ -19,16 +19,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BITS = 8
 BLOCK_BITS = 512
-SEGMENT_TOKENS = 1 << 20
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
-TEXTS_PER_CALL = 500
+SEGMENT_BYTES = 4 << 20
+#: Encoded words that a worker remembers before it starts afresh.  Each takes about 30 bytes.
+REMEMBERED_WORDS = 2_000_000
 
 
 class Codes:
@@ -83,8 +83,8 @@ class Codes:
         return ids
 
 
-class WordIds(dict):
-    """Remembers the ids of words between blanks, as little-endian 32-bit numbers.
+class WordIds:
+    """Encodes texts word by word between blanks, and remembers the ids of words.
 
     For vocabularies that drop white space, so that a text's ids are those of its words in turn.
     """
@@ -96,16 +96,24 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        unknown = list(set().union(*split).difference(self))
-        if len(self) + len(unknown) > REMEMBERED_WORDS:
-            self.clear()
-            unknown = list(set().union(*split))
-        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([self[word] for word in words]) for words in split]
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has.  A null text has none."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        unknown = coded.dictionary.filter(pc.is_null(pc.index_in(coded.dictionary, self.words)))
+        if len(self.words) + len(unknown) > REMEMBERED_WORDS:
+            self.words, self.ids, unknown = self.words[:0], self.ids[:0], coded.dictionary
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(unknown.to_pylist(), add_special_tokens=False)]
+        self.words, self.ids = pa.concat_arrays([self.words, unknown]), pa.concat_arrays([self.ids, pa.array(found, self.ids.type)])
+
+        place = pc.index_in(coded.dictionary, self.words).to_numpy()[coded.indices.to_numpy()]
+        bounds, known = self.ids.offsets.to_numpy(), self.ids.values.to_numpy()
+        first, counts = bounds[place], np.diff(bounds)[place]
+        ends = np.append(0, np.cumsum(counts, dtype=np.int64))
+        ids = known[np.repeat(first - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))])
 
 
 @lru_cache(maxsize=1)
@@ -118,29 +126,19 @@ _SEGMENT = pa.schema([("part", pa.int32()), ("first_token", pa.int64()), ("n_tok
 
 
 def _packer(path: str, end_id: int | None) -> Callable:
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, first, held, ids, known = TaskContext.get().partitionId(), 0, 0, [], word_ids(path)
-        tokens: list[bytes] = []
-
-        def segment() -> pa.RecordBatch:
-            row = [part, first, held, ids, [len(t) // 4 for t in tokens], *Codes.pack(np.frombuffer(b"".join(tokens), "<u4"))]
-            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _SEGMENT)], schema=_SEGMENT)
-
+        part, first, known = TaskContext.get().partitionId(), 0, word_ids(path)
         for batch in batches:
-            for lo in range(0, len(batch), TEXTS_PER_CALL):
-                some = batch.slice(lo, TEXTS_PER_CALL)
-                encoded = known.encode([t or "" for t in some.column("text").to_pylist()])
-                for doc, own in zip(some.column("id").to_pylist(), encoded):
-                    ids.append(doc)
-                    tokens.append(own + end)
-                    held += len(tokens[-1]) // 4
-                    if held >= SEGMENT_TOKENS:
-                        yield segment()
-                        first, held, ids, tokens = first + held, 0, [], []
-        if ids:
-            yield segment()
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(size // SEGMENT_BYTES)) + 1), len(batch)]
+            for lo, hi in zip(cuts[:-1], cuts[1:]):
+                some = batch.slice(lo, hi - lo)
+                tokens, lengths = known.encode(some.column("text"))
+                if end_id is not None:
+                    tokens, lengths = np.insert(tokens, np.cumsum(lengths), end_id), lengths + 1
+                row = [part, first, len(tokens), some.column("id").to_numpy(), lengths, *Codes.pack(tokens)]
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _SEGMENT)], schema=_SEGMENT)
+                first += len(tokens)
 
     return pack
 
