@@ -29,6 +29,9 @@ BLOCK_BITS = 512
 SEGMENT_BYTES = 4 << 20
 #: Encoded words that a worker remembers before it starts afresh.  Each takes about 30 bytes.
 REMEMBERED_WORDS = 2_000_000
+#: Stands between words that are encoded in one call: a control character between blanks.
+MARK = " \x01 "
+WORDS_PER_LINE = 64
 
 
 class Codes:
@@ -98,6 +101,17 @@ class WordIds:
         self.tokenizer.no_padding()
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
+    def encode_words(self, words: list[str]) -> pa.Array:
+        """Each word's ids.  One call takes many words, each behind a mark that has an id of its own."""
+        lines = [MARK + MARK.join(words[i : i + WORDS_PER_LINE]) for i in range(0, len(words), WORDS_PER_LINE)]
+        mark, *found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast([MARK, *lines], add_special_tokens=False)]
+        ids = np.concatenate([mark[:0], *found])
+        marked = np.isin(ids, mark)
+        if len(mark) != 1 or marked.sum() != len(words):  # some word holds the mark itself
+            return pa.array([x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)], self.ids.type)
+        starts = np.flatnonzero(marked) - np.arange(len(words))
+        return pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids) - len(words)), pa.int32()), pa.array(ids[~marked]))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has.  A null text has none."""
         split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
@@ -105,8 +119,7 @@ class WordIds:
         unknown = coded.dictionary.filter(pc.is_null(pc.index_in(coded.dictionary, self.words)))
         if len(self.words) + len(unknown) > REMEMBERED_WORDS:
             self.words, self.ids, unknown = self.words[:0], self.ids[:0], coded.dictionary
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(unknown.to_pylist(), add_special_tokens=False)]
-        self.words, self.ids = pa.concat_arrays([self.words, unknown]), pa.concat_arrays([self.ids, pa.array(found, self.ids.type)])
+        self.words, self.ids = pa.concat_arrays([self.words, unknown]), pa.concat_arrays([self.ids, self.encode_words(unknown.to_pylist())])
 
         place = pc.index_in(coded.dictionary, self.words).to_numpy()[coded.indices.to_numpy()]
         bounds, known = self.ids.offsets.to_numpy(), self.ids.values.to_numpy()
