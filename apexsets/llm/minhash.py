@@ -40,7 +40,7 @@ BAND_ROWS = 4
 KEPT_BITS = 4
 PLANE_WORDS = MINIMA // 64
 #: How many standard deviations a sketch may underestimate a pair that is still confirmed.
-DEVIATIONS = 3
+DEVIATIONS = 5
 #: Members of one band group that a task compares with the group at a time.
 GROUP_SLICE = 1000
 
