@@ -37,15 +37,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and repeated rows once."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").distinct().select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and repeated rows once.
+
+    Documents without an id are not compared; all of them stay.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    kept = near_duplicates(named).where("kept").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").distinct().select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item."""
-    leaked = benchmark_matches(docs, read_table(spark, data_dir, "benchmark")).where(F.size("matches") > 0).select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that repeat ten consecutive words of a benchmark item.  Those without an id go by their text."""
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256)))
+    found = benchmark_matches(docs.select(key.alias("leaked"), "text"), read_table(spark, data_dir, "benchmark"), "leaked")
+    return docs.join(found.where(F.size("matches") > 0).select("leaked"), key == F.col("leaked"), "left_anti")
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
