@@ -30,13 +30,15 @@ from apexsets.llm.tables import bounded_sample
 from apexsets.llm.words import ALNUM, words_of
 
 TRAINING_PAGES = 500
-LONGEST_TRAINING_PAGE = 60
 VARIANTS = 4
 EPOCHS = 6
 HIDDEN = 16
 VECTOR = 24
 HASHED = 4096
 PAGES_AT_ONCE = 256
+#: Most pages in a training step, and most blocks with padding unless one page has more.
+STEP_PAGES = 32
+STEP_BLOCKS = STEP_PAGES * 70
 
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -191,11 +193,24 @@ def known_part(path: tuple[str, ...]) -> bool:
     return not OTHER_PARTS.intersection(path) and bool(MAIN_PARTS.intersection(path))
 
 
+def _steps_of(order: list[int], lengths: list[int]) -> list[list[int]]:
+    """Cut `order` into training steps of bounded size, with fewer pages where they are long."""
+    steps: list[list[int]] = [[]]
+    longest = 0
+    for i in order:
+        longest = max(longest, lengths[i])
+        if steps[-1] and (len(steps[-1]) == STEP_PAGES or (len(steps[-1]) + 1) * longest > STEP_BLOCKS):
+            steps.append([])
+            longest = lengths[i]
+        steps[-1].append(i)
+    return steps
+
+
 def fit_labeller(pages: list[str]) -> BlockLabeller:
     """Train on pages that name their main part.  Without any, every block counts as main text."""
     random = np.random.default_rng(3)
     parsed = [blocks_of(page) for page in pages]
-    parsed = [p[:LONGEST_TRAINING_PAGE] for p in parsed if any(known_part(path) for path, _ in p)]
+    parsed = [p for p in parsed if any(known_part(path) for path, _ in p)]
     prose = [text for p in parsed for path, text in p if known_part(path)]
     main, other = sorted(MAIN_PARTS), sorted(OTHER_PARTS - {"head", "title"})
     examples = []
@@ -221,7 +236,7 @@ def fit_labeller(pages: list[str]) -> BlockLabeller:
     means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
     for _ in range(EPOCHS):
         order = sorted(random.permutation(len(examples)), key=lambda i: len(examples[i][1]) // 4)
-        batches = [order[i : i + 32] for i in range(0, len(order), 32)]
+        batches = _steps_of(order, [len(y) for _, y in examples])
         for k in random.permutation(len(batches)):
             some = [examples[i] for i in batches[k]]
             x, mask, turned = model.padded([e[0] for e in some])

@@ -1,10 +1,11 @@
 """Near-duplicate embeddings, links, and main text of pages."""
 
 import numpy as np
+import pyarrow as pa
 
 from apexsets.llm.embeddings import estimates, near_embeddings, rotation
 from apexsets.llm.graph import connected_components
-from apexsets.llm.html_text import blocks_of, learn_blocks, main_text
+from apexsets.llm.html_text import blocks_of, fit_labeller, learn_blocks, main_text
 
 
 def test_estimates_are_unbiased_and_bounded():
@@ -67,3 +68,16 @@ def test_main_text_of_unseen_pages(spark):
     found = {x.page_id: x.text for x in docs.select("page_id", main_text(learn_blocks(docs.where("page_id < 120")))("html").alias("text")).collect()}
     assert found[900] == found[901] == ""
     assert np.mean([found[i] == wanted[i] for i in range(120, 160)]) >= 0.95
+
+
+def test_main_text_after_many_other_blocks():
+    # Made-up pages: a long menu, then an article of invented prose.
+    r = np.random.default_rng(5)
+    prose = lambda: " ".join(f"word{i}" for i in r.integers(0, 500, 25))
+    pages, wanted = [], []
+    for _ in range(140):
+        parts = [prose() for _ in range(r.integers(2, 6))]
+        pages.append(f"<nav><ul>{'<li>Menu entry' * 70}</ul></nav><article>{''.join(f'<p>{p}</p>' for p in parts)}</article><footer>{prose()}</footer>")
+        wanted.append(" ".join(parts))
+    extract = main_text(fit_labeller(pages[:120])).func
+    assert np.mean([a == b for a, b in zip(extract(pa.array(pages[120:])).to_pylist(), wanted[120:])]) >= 0.95
