@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apexsets.llm.bpe import decoder, encoder
+from apexsets.llm.collocations import collocations
 from apexsets.llm.decontamination import benchmark_matches
 from apexsets.llm.embeddings import near_embeddings
+from apexsets.llm.filter_audit import audit_filters, text_failures
 from apexsets.llm.html_text import learn_blocks, main_text
 from apexsets.llm.language import language_of, learn_languages
 from apexsets.llm.lm_scoring import score_texts
 from apexsets.llm.minhash import near_duplicates
+from apexsets.llm.packing import pack_documents
 from apexsets.llm.quality import class_probability, learn_quality
 from apexsets.llm.tables import fold_of, read_table
 from apexsets.llm.token_files import read_token_files, write_token_files
@@ -101,3 +104,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     return (pages.select("page_id", "url", main_text(learn_blocks(pages))("html").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language of the documents."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five usual document filters remove in every order: who drops what first, and at what cost."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return audit_filters(docs, labels, text_failures(F.col("text")), repeated="E")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 2,048 tokens, and give each piece's place and a checksum of its ids."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=1)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
