@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,8 @@ RANKED_UNITS = 1 << 20
 DENSE_RANKS = 1 << 14
 TILE = 1 << 8
 #: Pairs that a task collects before it counts them.
-HELD_PAIRS = 1 << 22
-HELD_WORDS = 1 << 20
+HELD_PAIRS = 1 << 21
+HELD_WORDS = 1 << 19
 _HASHED = np.uint64(1 << 63)
 
 
@@ -124,41 +125,50 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0, np.int64), *hashes]))], ["lang", "word", "count", "hash"])
 
 
-def count_cells(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of codes and how often each occurs."""
-    found = []
-    near = (left >= 0) & (right >= 0) & (left < DENSE_RANKS) & (right < DENSE_RANKS)
-    tile = left[near] // TILE * (DENSE_RANKS // TILE) + right[near] // TILE
-    full = np.flatnonzero(np.bincount(tile) >= TILE * TILE // 2)
+def packed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Two ranks as one number."""
+    return left << 31 | right
+
+
+def unpacked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 31, pairs & ((1 << 31) - 1)
+
+
+def count_ranked(pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct packed pairs of ranks and how often each occurs: full tiles by bincount, the others sorted."""
+    across = DENSE_RANKS // TILE
+    left, right = unpacked(pairs)
+    tile = np.where((left < DENSE_RANKS) & (right < DENSE_RANKS), left // TILE * across + right // TILE, across * across).astype(np.int32)
+    full = np.flatnonzero(np.bincount(tile, minlength=across * across)[: across * across] >= TILE * TILE // 2)
     if len(full):
-        place = np.full(tile.max() + 1, -1)
+        place = np.full(across * across + 1, -1, np.int32)
         place[full] = np.arange(len(full))
-        slot, at = place[tile], np.flatnonzero(near)
-        at, slot = at[slot >= 0], slot[slot >= 0]
-        counts = np.bincount((slot * TILE + left[at] % TILE) * TILE + right[at] % TILE)
+        tile = place[tile]
+        dense = tile >= 0
+        counts = np.bincount((tile[dense] * TILE + left[dense] % TILE) * TILE + right[dense] % TILE)
         cell = np.flatnonzero(counts)
         tiles = full[cell // (TILE * TILE)]
-        found.append((tiles // (DENSE_RANKS // TILE) * TILE + cell // TILE % TILE, tiles % (DENSE_RANKS // TILE) * TILE + cell % TILE, counts[cell]))
-        rest = np.ones(len(left), bool)
-        rest[at] = False
-        left, right = left[rest], right[rest]
-    ranked = (left >= 0) & (right >= 0)
-    packed = np.sort(left[ranked] << 31 | right[ranked])
-    starts = np.flatnonzero(np.diff(packed, prepend=-1))
-    found.append((packed[starts] >> 31, packed[starts] & ((1 << 31) - 1), np.diff(starts, append=len(packed))))
-    left, right = left[~ranked], right[~ranked]
+        yield tiles // across * TILE + cell // TILE % TILE, tiles % across * TILE + cell % TILE, counts[cell]
+        pairs = pairs[~dense]
+    del left, right, tile
+    pairs = np.sort(pairs)
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    yield *unpacked(pairs[starts]), np.diff(starts, append=len(pairs))
+
+
+def count_hashed(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of codes, of which one at least is a hash, and how often each occurs."""
     order = np.lexsort((right, left))
     left, right = left[order], right[order]
     fresh = np.ones(len(left), bool)
     fresh[1:] = (left[1:] != left[:-1]) | (right[1:] != right[:-1])
     starts = np.flatnonzero(fresh)
-    found.append((left[starts], right[starts], np.diff(starts, append=len(left))))
-    return tuple(np.concatenate(columns) for columns in zip(*found))
+    return left[starts], right[starts], np.diff(starts, append=len(left))
 
 
 def _pair_counter(levels: list[Units]) -> Callable:
     """Counts neighbouring units: of words with one level, of overlapping pairs with two."""
-    def neighbours(words: Words, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def neighbours(words: Words, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes = word_hashes(words, langs)
         ends = np.cumsum(PIECE_ENDS[words.text])
         together = ends[words.starts[1:]] == ends[words.ends[:-1] - 1]
@@ -171,13 +181,16 @@ def _pair_counter(levels: list[Units]) -> Callable:
             codes, known, together = hashes.copy(), np.zeros(len(hashes), bool), together[1:]
             codes[both], known[both] = units.codes(hashes[both])
         both = np.flatnonzero(known[:-1] & known[1:] & together)
-        return codes[both], codes[both + 1]
+        left, right = codes[both], codes[both + 1]
+        ranked = (left >= 0) & (right >= 0)
+        return packed(left[ranked], right[ranked]), left[~ranked], right[~ranked]
 
-    def cells(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        left, right, counts = count_cells(*(np.concatenate(side) for side in zip(*held)))
-        for lo in range(0, len(left), 1 << 16):
-            part = slice(lo, lo + (1 << 16))
-            yield pa.RecordBatch.from_arrays([pa.array(left[part]), pa.array(right[part]), pa.array(counts[part])], ["left", "right", "count"])
+    def cells(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        pairs, left, right = (np.concatenate(column) for column in zip(*held))
+        held.clear()
+        for columns in chain([count_hashed(left, right)], count_ranked(pairs)):
+            for lo in range(0, len(columns[0]), 1 << 16):
+                yield pa.RecordBatch.from_arrays([pa.array(c[lo : lo + (1 << 16)]) for c in columns], ["left", "right", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -185,10 +198,10 @@ def _pair_counter(levels: list[Units]) -> Callable:
             for words in words_of(batch.column("text"), WORD_BYTES):
                 if len(words.starts) > len(levels):
                     held.append(neighbours(words, batch.column("lang")))
-                    size += len(held[-1][0])
+                    size += len(held[-1][0]) + len(held[-1][1])
                 if size > HELD_PAIRS:
                     yield from cells(held)
-                    held, size = [], 0
+                    size = 0
         if held:
             yield from cells(held)
 

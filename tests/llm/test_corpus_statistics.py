@@ -9,7 +9,7 @@ from itertools import permutations
 import duckdb
 import numpy as np
 import pytest
-from apexsets.llm.collocations import DENSE_RANKS, TILE, collocations, count_cells
+from apexsets.llm.collocations import DENSE_RANKS, TILE, collocations, count_hashed, count_ranked, packed
 from apexsets.llm.filter_audit import DOCUMENT_AUDIT_SQL, audit_filters, text_failures
 from apexsets.llm.packing import has_long_run, layout, pack_documents
 from compare import diff, duck_rows, spark_rows
@@ -60,11 +60,13 @@ def test_no_documents_have_no_collocations(spark):
 
 def test_full_and_sparse_tiles_count_the_same():
     r = np.random.default_rng(5)
-    left = np.concatenate([r.integers(0, 300, 200_000), r.integers(0, DENSE_RANKS * 3, 5000), -r.integers(1, 9, 500)])
-    right = np.concatenate([r.integers(0, TILE, 200_000), r.integers(0, DENSE_RANKS * 3, 5000), r.integers(-9, 9, 500)])
-    found = list(zip(*(c.tolist() for c in count_cells(left, right))))
+    left = np.concatenate([r.integers(0, 300, 200_000), r.integers(0, DENSE_RANKS * 3, 5000), [0, 1 << 20]])
+    right = np.concatenate([r.integers(0, TILE, 200_000), r.integers(0, DENSE_RANKS * 3, 5000), [1 << 20, 0]])
+    found = [row for columns in count_ranked(packed(left, right)) for row in zip(*(c.tolist() for c in columns))]
     assert len(found) == len({pair[:2] for pair in found})
     assert {(a, b): n for a, b, n in found} == Counter(zip(left.tolist(), right.tolist()))
+    left, right = r.integers(-4, 4, 1000), r.integers(-4, 0, 1000)
+    assert {(a, b): n for a, b, n in zip(*(c.tolist() for c in count_hashed(left, right)))} == Counter(zip(left.tolist(), right.tolist()))
 
 
 def odd_documents():
