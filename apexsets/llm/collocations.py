@@ -45,7 +45,7 @@ RANKED_UNITS = 1 << 20
 DENSE_RANKS = 1 << 14
 TILE = 1 << 8
 #: Pairs that a task collects before it counts them.
-HELD_PAIRS = 1 << 21
+HELD_PAIRS = 1 << 20
 HELD_WORDS = 1 << 19
 _HASHED = np.uint64(1 << 63)
 
@@ -83,7 +83,7 @@ def ranked_units(units: DataFrame, most: int = RANKED_UNITS) -> Units:
     by_rank = hashes[np.lexsort((hashes, -top["count"].to_numpy()))] if top else hashes
     order = np.argsort(by_rank)
     others = hash_filter(units.where(level < levels[taken - 1][0] if taken else F.lit(True)).select(F.expr("hash << 1").alias("hash")), "hash") if taken < len(levels) else None
-    return Units(by_rank, by_rank[order], order, others)
+    return Units(by_rank, by_rank[order], order.astype(np.int32), others)
 
 
 def joined_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
