@@ -40,13 +40,14 @@ PIECE_ENDS = np.isin(_BYTES, [*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D])
 WORD_BYTES = ~PIECE_ENDS & ~np.isin(_BYTES, [0x20, 0x09])
 
 #: The most units that have ranks, and so the length of the tables that tasks get.
-RANKED_UNITS = 1 << 20
+RANKED_UNITS = 1 << 19
 #: Only tiles whose ranks are all below this are counted densely, if they hold enough pairs.
 DENSE_RANKS = 1 << 14
 TILE = 1 << 8
 #: Pairs that a task collects before it counts them.
 HELD_PAIRS = 1 << 20
-HELD_WORDS = 1 << 19
+HELD_WORDS = 1 << 18
+CHUNK_BYTES = 1 << 18
 _HASHED = np.uint64(1 << 63)
 
 
@@ -105,16 +106,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[pa.Table] = []
     for batch in batches:
-        for words in words_of(batch.column("text"), WORD_BYTES):
+        for words in words_of(batch.column("text"), WORD_BYTES, CHUNK_BYTES):
             offsets = np.append(0, np.cumsum(words.ends - words.starts)).astype(np.int32)
             own = pa.StringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(words.text[WORD_BYTES[words.text]]))
             langs = batch.column("lang").slice(words.lo, words.hi - words.lo).take(pa.array(words.owners()))
             held += added([pa.table({"lang": langs, "word": own, "count": pa.array(np.ones(len(own), np.int64))})])
-        if sum(map(len, held)) > HELD_WORDS:
-            held = added(held)
-            if len(held[0]) > HELD_WORDS // 2:
-                yield from held[0].combine_chunks().to_batches()
-                held = []
+            if sum(map(len, held)) > HELD_WORDS:
+                held = added(held)
+                if len(held[0]) > HELD_WORDS // 2:
+                    yield from held[0].combine_chunks().to_batches()
+                    held = []
     if held:
         yield from added(held)[0].combine_chunks().to_batches()
 
@@ -195,7 +196,7 @@ def _pair_counter(levels: list[Units]) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for words in words_of(batch.column("text"), WORD_BYTES):
+            for words in words_of(batch.column("text"), WORD_BYTES, CHUNK_BYTES):
                 if len(words.starts) > len(levels):
                     held.append(neighbours(words, batch.column("lang")))
                     size += len(held[-1][0]) + len(held[-1][1])

@@ -119,13 +119,15 @@ def _searcher(phrases: np.ndarray, lengths: np.ndarray, items: pa.Array, slack:
                 matches = pa.StructArray.from_arrays(
                     [items.take(pa.array(phrase)), pa.array(start - text_starts[text], pa.int32()), pa.array(lengths[phrase], pa.int32())], fields=list(_MATCH))
                 bounds = pa.array(np.searchsorted(text, np.arange(len(ids) + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays([ids, pa.array(n_words, pa.int64()), pa.ListArray.from_arrays(bounds, matches)], ["id", "n_words", "matches"])
+                shard = pa.array(np.full(len(ids), batch.column("shard")[i].as_py()))
+                yield pa.RecordBatch.from_arrays([shard, pa.array(np.arange(len(ids))), ids, pa.array(n_words, pa.int64()), pa.ListArray.from_arrays(bounds, matches)],
+                                                 ["shard", "place", "id", "n_words", "matches"])
 
     return search
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      item_col: str = "item_id", item_text_col: str = "text", slack: int = 0) -> DataFrame:
+                      item_col: str = "item_id", item_text_col: str = "text", slack: int = 0, search_bytes: int = SEARCH_BYTES) -> DataFrame:
     """Every occurrence in `docs` of 10 consecutive words of a benchmark item.
 
     Returns one row per row of `docs`: (id_col, n_words, matches), where matches
@@ -133,25 +135,24 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     of the occurrence in the text's words.  Items of fewer than 10 words match as
     a whole; null, empty and wordless items match nothing, as do null and empty
     texts, which have 0 words.  `slack` also finds inexact neighbours (see
-    `occurrences`).  A benchmark too large for one search is searched in blocks;
-    rows of `docs` that repeat an id are then merged into one.
+    `occurrences`).  A benchmark of more than `search_bytes` is searched in blocks.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // SEARCH_BYTES + 1
-    index = stored(positional_index(docs, id_col, text_col), "positions")
+    blocks = size // search_bytes + 1
+    index = stored(positional_index(docs, id_col, text_col).withColumn("shard", F.monotonically_increasing_id()), "positions")
 
     def search(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
         texts, names = (own[c].combine_chunks() for c in ("text", "item"))
         phrases, lengths, owners = phrases_of(texts)
         return index.mapInArrow(_searcher(phrases, lengths, names.take(pa.array(owners)), slack),
-                                f"id {kind}, n_words long, matches array<struct<item:string,start:int,words:int>>")
+                                f"shard long, place long, id {kind}, n_words long, matches array<struct<item:string,start:int,words:int>>")
 
     found = search(0)
     if blocks > 1:
         for block in range(1, blocks):
             found = found.union(stored(search(block).where(F.size("matches") > 0), "matches"))
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
-    return found.withColumnRenamed("id", id_col)
+        found = found.groupBy("shard", "place").agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    return found.select(F.col("id").alias(id_col), "n_words", "matches")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from apexsets.llm.tables import bounded_sample
+from apexsets.llm.tables import bounded_sample, fitted
 from apexsets.llm.words import LETTERS, Words, words_of
 
 UNDETERMINED = "und"
@@ -175,5 +175,5 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     most_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit on at most about `most_rows` of the rows with a text and a language, spread evenly over the languages."""
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = bounded_sample(known, id_col, most_rows, by=lang_col).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).toArrow()
-    return fit_language_model(*(sample[c].combine_chunks() for c in ("text", "lang")))
+    sample = bounded_sample(known, id_col, most_rows, by=lang_col).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    return fitted(sample, lambda rows: fit_language_model(rows["text"].combine_chunks(), rows["lang"].combine_chunks()))

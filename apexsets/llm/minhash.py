@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BooleanType
@@ -162,7 +162,7 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     texts = stored(texts.join(central.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        both = (pairs.select("a", "b").distinct()
+        both = (pairs
                 .join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
         return stable(both.where(similar_texts("text_a", "text_b")).select("a", "b"))
 
@@ -177,9 +177,11 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
                .agg(F.max(F.struct("centrality", "id")).alias("top")).select("key", F.col("top.id").alias("b")))
     stars = (members.join(leaders, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
              .join(side("a"), "a").join(side("b"), "b").where(estimate >= least))
-    links = confirmed(stars.groupBy("a").agg(F.max_by("b", estimate).alias("b")))
+    tested = stable(stars.groupBy("a").agg(F.max_by("b", estimate).alias("b")))
+    links = confirmed(tested)
 
-    for bound, best_only in ((sure, True), (least, False)):
+    # First the best partner of each text, then some more, then all: most pairs are joined by then and need no look at their texts.
+    for bound, partners in ((sure, 1), (least, 1), (least, 8), (least, None)):
         found = connected_components(links)
         placed = (members.join(sets.select("id", "n", "sketch", "bands"), "id").join(found, "id", "left")
                   .withColumn("component_id", F.coalesce("component_id", "id")))
@@ -199,7 +201,12 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
             & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILARITY_PERCENT)
             & (estimate >= bound)
             & (F.array_intersect("bands_a", "bands_b")[0] == F.col("key")))
-        if best_only:
-            pairs = pairs.groupBy("id_a").agg(F.max_by("id_b", estimate).alias("id_b"))
-        links = stable(links.union(confirmed(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))))
+        pairs = (pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), estimate.alias("estimate")).distinct()
+                 .join(tested, ["a", "b"], "left_anti"))
+        if partners:
+            pairs = pairs.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("estimate"), "b"))).where(F.col("place") <= partners)
+        pairs = stable(pairs.select("a", "b"))
+        if bound == least and pairs.isEmpty():
+            break
+        links, tested = stable(links.union(confirmed(pairs))), tested.union(pairs)
     return links

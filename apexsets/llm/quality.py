@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
-from apexsets.llm.tables import bounded_sample
+from apexsets.llm.tables import bounded_sample, fitted
 from apexsets.llm.words import NON_SPACE, words_of
 
 TRAINING_ROWS = 6_000
@@ -100,5 +100,5 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   most_rows: int = TRAINING_ROWS) -> np.ndarray:
     """Fit on at most about `most_rows` of the documents that `labels` marks with 0 or 1."""
     chosen = bounded_sample(labels.where(F.col(label_col).isin(0, 1)), id_col, most_rows).select(id_col, F.col(label_col).alias("label"))
-    sample = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("text", "label").toArrow()
-    return fit_classes(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64))
+    sample = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("text", "label")
+    return fitted(sample, lambda rows: fit_classes(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(np.int64)))
