@@ -50,7 +50,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Drop documents that repeat ten consecutive words of a benchmark item.  Those without an id go by their text."""
     key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256)))
     found = benchmark_matches(docs.select(key.alias("leaked"), "text"), read_table(spark, data_dir, "benchmark"), "leaked")
-    return docs.join(found.where(F.size("matches") > 0).select("leaked"), key == F.col("leaked"), "left_anti")
+    bad = found.where(F.size("matches") > 0).select("leaked")
+    return docs.join(bad, key == bad["leaked"], "left_anti")
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
