@@ -65,7 +65,8 @@ def set_table(df: DataFrame, items: str = "items", by: Sequence[str] = (), key:
     return stable(t) if (checkpoint and key is None) else t
 
 
-def _postings(sets: DataFrame, by: Sequence[str]) -> DataFrame:
+def postings_of(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per item of each set of a :func:`set_table`, with the columns that prune candidates."""
     return sets.select(*by, "sid", "n", "sig1", "sig2", F.explode("items").alias("item"))
 
 
@@ -73,23 +74,24 @@ def _salts(support_col, salt_rows: int):
     return F.greatest(F.ceil(support_col / F.lit(salt_rows)), F.lit(1)).cast("int")
 
 
-def containment_join(left: DataFrame, right: DataFrame, by: Sequence[str] = (), strict: bool = True,
-                     salt_rows: int = DEFAULT_SALT_ROWS) -> DataFrame:
+def containment_join(left: DataFrame, right: DataFrame | None, by: Sequence[str] = (), strict: bool = True,
+                     salt_rows: int = DEFAULT_SALT_ROWS, postings: DataFrame | None = None) -> DataFrame:
     """Pairs ``(by..., sub_sid, super_sid)`` with left set ⊆ right set in the same group.
 
     ``left`` and ``right`` are outputs of :func:`set_table`.  With
     ``strict=True`` the right set must be strictly larger (``⊊``); otherwise
     equal sets pair too (``⊆``).  A self-join with ``strict=True`` never pairs
-    a set with itself.
+    a set with itself.  ``postings`` may give the right side as its postings
+    (:func:`postings_of`), for instance from a stored index, in place of ``right``.
     """
     by = list(by)
-    post = _postings(right, by)
+    post = (postings_of(right, by) if postings is None else postings)
     support = post.groupBy(*by, "item").agg(F.count(F.lit(1)).alias("support"))
 
     # Probe item of each left set: its rarest item among the right side's
     # postings.  An item the right side lacks has support 0, and a set probing
     # it has no superset there.
-    probe = _probes(left, post, support, by).where(F.col("support") > 0)
+    probe = rarest_items(left, support, by).where(F.col("support") > 0)
     a = (join_null_safe(probe, left.select("sid", "n", "sig1", "sig2", "items"), ["sid"])
          .select(*by, F.col("sid").alias("sub_sid"), "item", F.col("n").alias("a_n"),
                  F.col("sig1").alias("a_sig1"), F.col("sig2").alias("a_sig2"),
@@ -112,10 +114,10 @@ def containment_join(left: DataFrame, right: DataFrame, by: Sequence[str] = (),
         cond = cond & (F.col("sub_sid") != F.col("super_sid")) if left is right else cond
     cand = (join_null_safe(a, b, by + ["item", "salt"], condition=cond)
             .select(*by, "sub_sid", "super_sid", "a_n", "a_items", "item"))
-    return verified_pairs(cand, right, by)
+    return verified_pairs(cand, post, by)
 
 
-def verified_pairs(cand: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def verified_pairs(cand: DataFrame, postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Keep candidate pairs whose left items all occur in the right set.
 
     ``cand`` holds ``(by..., sub_sid, super_sid, a_n, a_items, item)`` where
@@ -131,7 +133,7 @@ def verified_pairs(cand: DataFrame, right: DataFrame, by: Sequence[str] = ()) ->
     probes = (cand.where(F.col("a_n") > 1)
               .select(*by, "sub_sid", "super_sid", "a_n",
                       F.explode(F.array_remove("a_items", F.col("item"))).alias("item")))
-    right_items = right.select(F.col("sid").alias("super_sid"), F.explode("items").alias("item"))
+    right_items = postings.select(F.col("sid").alias("super_sid"), "item")
     found = probes.join(right_items, ["super_sid", "item"], "left_semi")
     multi = (found.groupBy(*by, "sub_sid", "super_sid", "a_n")
              .agg(F.count(F.lit(1)).alias("found"))
@@ -140,8 +142,8 @@ def verified_pairs(cand: DataFrame, right: DataFrame, by: Sequence[str] = ()) ->
     return single.unionByName(multi)
 
 
-def _probes(sets: DataFrame, post: DataFrame, support: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each set's rarest item within ``post``: ``(by..., sid, item, support)``."""
+def rarest_items(sets: DataFrame, support: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each set's rarest item by ``support``: ``(by..., sid, item, support)``."""
     by = list(by)
     own = sets.select(*by, "sid", F.explode("items").alias("item"))
     # Any item of a set is a correct probe; the rarest is the cheapest.  Ties
@@ -167,9 +169,9 @@ def witness_dominated(sets: DataFrame, by: Sequence[str] = (), buckets: int = 16
     not found here may still be dominated.
     """
     by = list(by)
-    post = _postings(sets, by)
+    post = postings_of(sets, by)
     support = post.groupBy(*by, "item").agg(F.count(F.lit(1)).alias("support"))
-    probe = _probes(sets, post, support, by).where(F.col("support") >= min_support)
+    probe = rarest_items(sets, support, by).where(F.col("support") >= min_support)
     wit = (post.join(support.where(F.col("support") >= min_support).select(*by, "item"), by + ["item"], "left_semi")
            .groupBy(*by, "item", F.pmod(F.col("sid"), F.lit(buckets)).alias("bucket"))
            .agg(F.max_by("sid", "n").alias("w_sid"))
@@ -184,7 +186,7 @@ def witness_dominated(sets: DataFrame, by: Sequence[str] = (), buckets: int = 16
     cand = (join_null_safe(a, wit, by + ["item"], condition=cond)
             .select(*by, F.col("sid").alias("sub_sid"), F.col("w_sid").alias("super_sid"),
                     F.col("n").alias("a_n"), F.col("items").alias("a_items"), "item"))
-    return verified_pairs(cand, sets, by).select(F.col("sub_sid").alias("sid")).distinct()
+    return verified_pairs(cand, post, by).select(F.col("sub_sid").alias("sid")).distinct()
 
 
 def dominated_sids(sets: DataFrame, by: Sequence[str] = (), salt_rows: int = DEFAULT_SALT_ROWS,
