@@ -502,11 +502,3 @@ def approx_set_size_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     return (rows.groupBy("channel").agg(q.alias("q"), F.max("n").alias("max_n"))
             .select("channel", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"),
                     F.col("q")[2].cast("bigint").alias("p99"), F.col("max_n").cast("bigint")))
-
-
-# -- feed job ------------------------------------------------------------------------
-
-def feed_maximal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current basket whose set is maximal, with user, event time and set."""
-    b = Baskets(spark, data_dir)
-    return _maximal_rows(b).select("id", "user_id", "event_ts", "itemset", "n")

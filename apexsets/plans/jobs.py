@@ -5,8 +5,9 @@ Usage::
     spark-submit -m apexsets.plans.jobs JOB INPUT OUTPUT \\
         [--map-partitions N] [--shuffle-partitions N] [--output-partitions N]
 
-``INPUT`` is a landing folder holding ``plain/``, ``keyed/`` and ``tab/``
-sub-folders of text files (no header, fixed schema).  The job refuses an
+``INPUT`` is a file, a folder of any depth or a glob of text files in the
+job's format (no header, fixed schema).  Of a landing folder that holds
+``plain/``, ``keyed/`` and ``tab/`` sub-folders, the job reads its own.  The job refuses an
 existing ``OUTPUT``, writes its result lines as a headerless one-column
 text folder ``OUTPUT/result`` (``OUTPUT/keyed`` and ``OUTPUT/plain`` for
 ``tab-to-plain``), malformed lines with file and line number as
@@ -71,7 +72,9 @@ def run(spark: SparkSession, job: str, src: str, dst: str, map_partitions: int |
     if shuffle_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     try:
-        lines = read_landing_files(spark, src, KINDS[parser])
+        kind = KINDS[parser]
+        own = f"{src.rstrip('/')}/{kind}"
+        lines = read_landing_files(spark, own if "*" not in src and _exists(spark, own) else src, kind)
         if map_partitions:
             lines = lines.repartition(map_partitions)
         lines = stable(lines)

@@ -38,13 +38,15 @@ LINES_SCHEMA = StructType([
 ])
 
 
-def read_landing_files(spark: SparkSession, source: str, kind: str = "plain") -> DataFrame:
+def read_landing_files(spark: SparkSession, source: str, kind: str | None = None) -> DataFrame:
     """Read text files as ``(file, line_no, text)``.
 
-    ``source`` is a file, a folder of any depth, or a glob.  ``file`` is
-    ``landing/`` followed by the path from its format folder (``plain``,
-    ``keyed`` or ``tab``) on, e.g. ``landing/plain/dt=.../part.txt``; files
-    outside such a folder count as ``kind``.  Lines end at LF, and a final LF
+    ``source`` is a file, a folder of any depth, or a glob.  With a ``kind``
+    (``plain``, ``keyed`` or ``tab``) every file is of that format, whatever its
+    folder is called.  Without one, the folder of that name decides, and files
+    outside such folders are plain.  ``file`` is ``landing/``, the format and
+    the path below the format's folder, e.g. ``landing/plain/dt=.../part.txt``,
+    or the whole path if there is no such folder.  Lines end at LF, and a final LF
     opens no further line.  CR is kept, as it is part of the line until parsed;
     a file's byte order mark is not.
 
@@ -57,8 +59,9 @@ def read_landing_files(spark: SparkSession, source: str, kind: str = "plain") ->
     splits = raw.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("path", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    known = F.regexp_extract("path", "/((plain|keyed|tab)/.*)$", 1)
-    name = F.when(known != "", known).otherwise(F.concat(F.lit(kind), F.regexp_extract("path", "^[^:]*:/*(/.*)$", 1)))
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    known = F.regexp_extract(path, f"/(({kind or 'plain|keyed|tab'})/.*)$", 1)
+    name = F.when(known != "", known).otherwise(F.concat(F.lit(kind or "plain"), F.regexp_extract(path, "^[^:]*:/*(/.*)$", 1)))
     return (raw.join(splits, ["path", "split"])
             .select(F.concat(F.lit("landing/"), name).alias("file"), (F.col("place") + F.col("shift")).alias("line_no"), "text"))
 

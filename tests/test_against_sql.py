@@ -2,7 +2,7 @@
 
 import pytest
 
-from apexsets.plans import baskets, landing, structure, tags
+from apexsets.plans import baskets, feed_jobs, landing, structure, tags
 from apexsets.plans.sql_statements import sql_statements
 from compare import diff, duck, duck_rows, spark_rows
 
@@ -30,7 +30,8 @@ QUERIES = {
     "unknown_items": baskets.unknown_items,
     "maximal_sets_named": baskets.maximal_sets_named,
     "reconcile_published": baskets.reconcile_published,
-    "feed_maximal_rows_job": baskets.feed_maximal_rows,
+    "feed_maximal_rows_job": feed_jobs.feed_maximal_rows_job,
+    "expire_old_baskets_job": feed_jobs.expire_old_baskets_job,
 }
 OPTIONAL = {
     "maximal_sets_per_day": baskets.maximal_sets_per_day,

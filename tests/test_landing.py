@@ -83,3 +83,12 @@ def test_line_numbers_hold_across_splits_and_depths(spark):
     assert got == wanted
     one = read_landing_files(spark, f"{root}/plain/a/b/c/*.txt")
     assert {r.line_no: r.line for r in parse_plain(one).collect()} == {1: "5 6\r", 2: "", 3: "7"}
+
+
+def test_the_job_decides_the_format_not_the_folder(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(root, "plain/my orders+1.csv", "7,1 2\n8,1 2 3\n")
+    lines = read_landing_files(spark, f"{root}/plain/my orders+1.csv", "keyed")
+    assert [(r.id, r.line) for r in parse_keyed(lines).orderBy("line_no").collect()] == [(7, "1 2"), (8, "1 2 3")]
+    assert lines.first().file == f"landing/keyed{root}/plain/my orders+1.csv"
+    assert jobs.run(spark, "maximal-rows", f"{root}/plain", f"{root}/out") == 1
