@@ -6,7 +6,8 @@
    low four bits of every minimum are packed into a 128-byte sketch, in bit planes.
 3. Sets that share a band key are candidates.  Counting equal sketch positions
    and correcting for chance collisions estimates their similarity.
-4. Candidates are confirmed on their full shingle sets.
+4. Candidates are confirmed on their full shingle sets.  They meet in small cells,
+   so that a text with many candidates is sent once a cell, not once a pair.
 
 Sets of similarity 0.75 share no band key with probability 0.000005.  Large
 groups of near copies never expand into all pairs: every member is first held
@@ -23,8 +24,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BooleanType
 
 from apexsets.llm.graph import connected_components
 from apexsets.llm.tables import stored
@@ -43,6 +42,8 @@ PLANE_WORDS = MINIMA // 64
 DEVIATIONS = 5
 #: Members of one band group that a task compares with the group at a time.
 GROUP_SLICE = 1000
+#: Texts of one band group that a task holds in memory while others pass by.
+HELD_TEXTS = 64
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -108,24 +109,48 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (equal - chance) / (1 - chance)
 
 
-@arrow_udf(BooleanType())
-def similar_texts(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether two texts' full shingle sets reach the similarity."""
-    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for words in words_of(texts, NON_SPACE):
-            shingles, bounds = shingle_sets(words, SHINGLE_WORDS)
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                yield shingles[lo:hi]
+def similar_sets(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted shingle sets reach the similarity."""
+    if not len(x) or not len(y):
+        return False
+    at = np.searchsorted(y, x)
+    at[at == len(y)] = 0
+    common = int((y[at] == x).sum())
+    return 100 * common >= SIMILARITY_PERCENT * (len(x) + len(y) - common)
 
-    def linked(x: np.ndarray, y: np.ndarray) -> bool:
-        if not len(x) or not len(y):
-            return False
-        at = np.searchsorted(y, x)
-        at[at == len(y)] = 0
-        common = int((y[at] == x).sum())
-        return 100 * common >= SIMILARITY_PERCENT * (len(x) + len(y) - common)
 
-    return pa.array([linked(x, y) for x, y in zip(sets(a), sets(b))], pa.bool_())
+def _similar_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare texts with their partners; rows come by cell, and in each the held texts first."""
+    current, held = None, {}
+    for batch in batches:
+        cells, ids, partners = (batch.column(c).to_pylist() for c in ("cell", "id", "partners"))
+        found = []
+        for words in words_of(batch.column("text"), NON_SPACE):
+            shingles, bounds = shingle_sets(words, SHINGLE_WORDS)
+            for row, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:]), words.lo):
+                if cells[row] != current:
+                    current, held = cells[row], {}
+                if partners[row] is None:
+                    held[ids[row]] = shingles[lo:hi].copy()
+                else:
+                    found += ((ids[row], b) for b in partners[row] if similar_sets(shingles[lo:hi], held[b]))
+        kind = batch.schema.field("id").type
+        yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], kind) for k in range(2)], ["a", "b"])
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the similarity.
+
+    `pairs` has the columns (a, b, cell), `texts` one row (id, text) for each
+    id.  A task holds all texts b of one cell at a time, so their number must be
+    bounded; the texts a pass by one after another.
+    """
+    passing = pairs.groupBy("cell", F.col("a").alias("id")).agg(F.collect_list("b").alias("partners"))
+    held = pairs.select("cell", F.col("b").alias("id"), F.lit(None).cast(passing.schema["partners"].dataType).alias("partners")).distinct()
+    kind = texts.schema["id"].dataType.simpleString()
+    return (passing.union(held).join(texts, "id").select("cell", "id", "partners", "text")
+            .repartition("cell").sortWithinPartitions("cell", F.col("partners").isNotNull())
+            .mapInArrow(_similar_in_cells, f"a {kind}, b {kind}"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,37 +186,35 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     sets = stable(classes.withColumnRenamed("representative", "id").join(central, "id"))
     texts = stored(texts.join(central.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        both = (pairs
-                .join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
-        return stable(both.where(similar_texts("text_a", "text_b")).select("a", "b"))
-
+    part = lambda id_col, rows, most: F.pmod(F.xxhash64(id_col), F.ceil(rows / most))
     estimate = estimated_similarity(F.col("sketch_a"), F.col("sketch_b"))
     chance = 2.0 ** -KEPT_BITS
     hit = SIMILARITY_PERCENT / 100 * (1 - chance) + chance
     doubt = DEVIATIONS * (hit * (1 - hit) / MINIMA) ** 0.5 / (1 - chance)
     least, sure = SIMILARITY_PERCENT / 100 - doubt, SIMILARITY_PERCENT / 100
 
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n").alias(f"n_{x}"))
+    side = lambda x: sets.select(*(F.col(c).alias(f"{c}_{x}" if c != "id" else x) for c in ("id", "sketch", "centrality")))
     leaders = (members.join(central, "id").groupBy("key")
                .agg(F.max(F.struct("centrality", "id")).alias("top")).select("key", F.col("top.id").alias("b")))
     stars = (members.join(leaders, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
              .join(side("a"), "a").join(side("b"), "b").where(estimate >= least))
-    tested = stable(stars.groupBy("a").agg(F.max_by("b", estimate).alias("b")))
-    links = confirmed(tested)
+    stars = stars.groupBy("a").agg(F.max_by(F.struct("b", "centrality_b"), estimate).alias("best")).select("a", "best.*")
+    tested = stable(stars.select("a", "b", F.xxhash64("b", part("a", F.col("centrality_b"), GROUP_SLICE)).alias("cell")))
+    links = stable(similar_pairs(tested, texts))
+    tested = tested.select("a", "b")
 
     # First the best partner of each text, then some more, then all: most pairs are joined by then and need no look at their texts.
     for bound, partners in ((sure, 1), (least, 1), (least, 8), (least, None)):
         found = connected_components(links)
         placed = (members.join(sets.select("id", "n", "sketch", "bands"), "id").join(found, "id", "left")
                   .withColumn("component_id", F.coalesce("component_id", "id")))
-        split = (placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
-                                           F.mode("component_id").alias("main"))
-                 .where("low != high").select("key", "main"))
+        split = (placed.groupBy("key", "component_id").agg(F.count("*").alias("own"))
+                 .groupBy("key").agg(F.count("*").alias("components"), F.max_by("component_id", "own").alias("main"))
+                 .where("components > 1").select("key", "main"))
         placed = stable(placed.join(split, "key"))
         slices = F.ceil(F.col("members") / GROUP_SLICE).cast("int")
         left = (placed.where("component_id != main")
-                .select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "sketch", "bands", "component_id")),
+                .select("key", "members", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "sketch", "bands", "component_id")),
                         F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")))
         right = placed.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "sketch", "bands", "component_id", "main")),
                               F.pmod(F.xxhash64("id"), slices).cast("int").alias("slice"))
@@ -201,12 +224,13 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
             & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILARITY_PERCENT)
             & (estimate >= bound)
             & (F.array_intersect("bands_a", "bands_b")[0] == F.col("key")))
-        pairs = (pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), estimate.alias("estimate")).distinct()
+        cell = F.xxhash64("key", "slice", part("id_a", F.col("members"), GROUP_SLICE), part("id_b", F.col("members"), HELD_TEXTS))
+        pairs = (pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), cell.alias("cell"), estimate.alias("estimate")).distinct()
                  .join(tested, ["a", "b"], "left_anti"))
         if partners:
             pairs = pairs.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("estimate"), "b"))).where(F.col("place") <= partners)
-        pairs = stable(pairs.select("a", "b"))
+        pairs = stable(pairs.select("a", "b", "cell"))
         if bound == least and pairs.isEmpty():
             break
-        links, tested = stable(links.union(confirmed(pairs))), tested.union(pairs)
+        links, tested = stable(links.union(similar_pairs(pairs, texts))), tested.union(pairs.select("a", "b"))
     return links
