@@ -2,7 +2,7 @@
 
 import pytest
 
-from apexsets.plans import baskets, feed_jobs, landing, structure, tags
+from apexsets.plans import baskets, feed_jobs, landing, structure, tag_codes, tags
 from apexsets.plans.sql_statements import sql_statements
 from compare import diff, duck, duck_rows, spark_rows
 
@@ -55,6 +55,7 @@ OPTIONAL = {
     "maximal_rows_job": landing.maximal_rows_job,
     "surviving_ids": structure.surviving_ids,
     "tab_to_plain_job": landing.tab_to_plain_job,
+    "encode_tags_job": tag_codes.encode_tags_job,
     "verify_published_result": landing.verify_published_result,
     "canonical_tags": tags.canonical_tags,
     "maximal_tag_sets": tags.maximal_tag_sets,
