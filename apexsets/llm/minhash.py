@@ -186,7 +186,6 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     sets = stable(classes.withColumnRenamed("representative", "id").join(central, "id"))
     texts = stored(texts.join(central.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
-    part = lambda id_col, rows, most: F.pmod(F.xxhash64(id_col), F.ceil(rows / most))
     estimate = estimated_similarity(F.col("sketch_a"), F.col("sketch_b"))
     chance = 2.0 ** -KEPT_BITS
     hit = SIMILARITY_PERCENT / 100 * (1 - chance) + chance
@@ -199,38 +198,60 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     stars = (members.join(leaders, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
              .join(side("a"), "a").join(side("b"), "b").where(estimate >= least))
     stars = stars.groupBy("a").agg(F.max_by(F.struct("b", "centrality_b"), estimate).alias("best")).select("a", "best.*")
-    tested = stable(stars.select("a", "b", F.xxhash64("b", part("a", F.col("centrality_b"), GROUP_SLICE)).alias("cell")))
+    tested = stable(stars.select("a", "b", F.xxhash64("b", _part("a", F.col("centrality_b"), GROUP_SLICE)).alias("cell")))
     links = stable(similar_pairs(tested, texts))
     tested = tested.select("a", "b")
 
     # First the best partner of each text, then some more, then all: most pairs are joined by then and need no look at their texts.
+    apart = None
     for bound, partners in ((sure, 1), (least, 1), (least, 8), (least, None)):
         found = connected_components(links)
-        placed = (members.join(sets.select("id", "n", "sketch", "bands"), "id").join(found, "id", "left")
-                  .withColumn("component_id", F.coalesce("component_id", "id")))
-        split = (placed.groupBy("key", "component_id").agg(F.count("*").alias("own"))
-                 .groupBy("key").agg(F.count("*").alias("components"), F.max_by("component_id", "own").alias("main"))
-                 .where("components > 1").select("key", "main"))
-        placed = stable(placed.join(split, "key"))
-        slices = F.ceil(F.col("members") / GROUP_SLICE).cast("int")
-        left = (placed.where("component_id != main")
-                .select("key", "members", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "sketch", "bands", "component_id")),
-                        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")))
-        right = placed.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "sketch", "bands", "component_id", "main")),
-                              F.pmod(F.xxhash64("id"), slices).cast("int").alias("slice"))
-        pairs = left.join(right, ["key", "slice"]).where(
-            (F.col("component_id_a") != F.col("component_id_b"))
-            & ((F.col("component_id_b") == F.col("main_b")) | (F.col("id_a") < F.col("id_b")))
-            & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILARITY_PERCENT)
-            & (estimate >= bound)
-            & (F.array_intersect("bands_a", "bands_b")[0] == F.col("key")))
-        cell = F.xxhash64("key", "slice", part("id_a", F.col("members"), GROUP_SLICE), part("id_b", F.col("members"), HELD_TEXTS))
-        pairs = (pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), cell.alias("cell"), estimate.alias("estimate")).distinct()
-                 .join(tested, ["a", "b"], "left_anti"))
+        # Links only ever join components, so the pairs that are apart now include all that are apart later.
+        apart = _pairs_apart(members, sets, found, least) if apart is None else _still_apart(apart, found)
+        apart = stable(apart.join(tested, ["a", "b"], "left_anti"))
+        pairs = apart.where(F.col("estimate") >= bound)
         if partners:
             pairs = pairs.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("estimate"), "b"))).where(F.col("place") <= partners)
         pairs = stable(pairs.select("a", "b", "cell"))
         if bound == least and pairs.isEmpty():
             break
-        links, tested = stable(links.union(similar_pairs(pairs, texts))), tested.union(pairs.select("a", "b"))
+        links, tested = stable(links.union(similar_pairs(pairs, texts))), pairs.select("a", "b")
     return links
+
+
+def _part(id_col: str, rows: Column, most: int) -> Column:
+    """A part of a group, so that a part holds about `most` of the group's rows."""
+    return F.pmod(F.xxhash64(id_col), F.ceil(rows / most))
+
+
+def _pairs_apart(members: DataFrame, sets: DataFrame, found: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b, cell, estimate) of one band group that may be similar and that no links join yet."""
+    placed = members.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    split = (placed.groupBy("key", "component_id").agg(F.count("*").alias("own"))
+             .groupBy("key").agg(F.count("*").alias("components"), F.max_by("component_id", "own").alias("main"))
+             .where("components > 1").select("key", "main"))
+    # Sketches only travel to groups that still hold more than one component.
+    placed = stable(placed.join(split, "key").join(sets.select("id", "n", "sketch", "bands"), "id"))
+    slices = F.ceil(F.col("members") / GROUP_SLICE).cast("int")
+    left = (placed.where("component_id != main")
+            .select("key", "members", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "sketch", "bands", "component_id")),
+                    F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")))
+    right = placed.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "sketch", "bands", "component_id", "main")),
+                          F.pmod(F.xxhash64("id"), slices).cast("int").alias("slice"))
+    estimate = estimated_similarity(F.col("sketch_a"), F.col("sketch_b"))
+    cell = F.xxhash64("key", "slice", _part("id_a", F.col("members"), GROUP_SLICE), _part("id_b", F.col("members"), HELD_TEXTS))
+    return left.join(right, ["key", "slice"]).where(
+        (F.col("component_id_a") != F.col("component_id_b"))
+        & ((F.col("component_id_b") == F.col("main_b")) | (F.col("id_a") < F.col("id_b")))
+        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILARITY_PERCENT)
+        & (estimate >= least)
+        & (F.array_intersect("bands_a", "bands_b")[0] == F.col("key"))
+    ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), cell.alias("cell"), estimate.alias("estimate"))
+
+
+def _still_apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs whose ends no links join."""
+    for end in ("a", "b"):
+        pairs = pairs.join(found.select(F.col("id").alias(end), F.col("component_id").alias(f"component_{end}")), end, "left")
+    joined = F.coalesce("component_a", "a") == F.coalesce("component_b", "b")
+    return pairs.where(~joined).select("a", "b", "cell", "estimate")
