@@ -70,7 +70,8 @@ def postings_of(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sets.select(*by, "sid", "n", "sig1", "sig2", F.explode("items").alias("item"))
 
 
-def _salts(support_col, salt_rows: int):
+def salt_count(support_col, salt_rows: int):
+    """Buckets that an item's postings are dealt over."""
     return F.greatest(F.ceil(support_col / F.lit(salt_rows)), F.lit(1)).cast("int")
 
 
@@ -96,7 +97,7 @@ def containment_join(left: DataFrame, right: DataFrame | None, by: Sequence[str]
          .select(*by, F.col("sid").alias("sub_sid"), "item", F.col("n").alias("a_n"),
                  F.col("sig1").alias("a_sig1"), F.col("sig2").alias("a_sig2"),
                  F.col("items").alias("a_items"),
-                 F.explode(F.sequence(F.lit(0), _salts(F.col("support"), salt_rows) - 1)).alias("salt")))
+                 F.explode(F.sequence(F.lit(0), salt_count(F.col("support"), salt_rows) - 1)).alias("salt")))
 
     # Only hot items need more than one bucket.  They are few, so their table is
     # small beside the postings, which then need not be shuffled by item unsalted.
@@ -104,7 +105,7 @@ def containment_join(left: DataFrame, right: DataFrame | None, by: Sequence[str]
     b = (join_null_safe(post, hot, by + ["item"], how="left").withColumn("support", F.coalesce("support", F.lit(1)))
          .select(*by, "item", F.col("sid").alias("super_sid"), F.col("n").alias("b_n"),
                  F.col("sig1").alias("b_sig1"), F.col("sig2").alias("b_sig2"),
-                 F.pmod(F.col("sid"), _salts(F.col("support"), salt_rows).cast("bigint")).cast("int").alias("salt")))
+                 F.pmod(F.col("sid"), salt_count(F.col("support"), salt_rows).cast("bigint")).cast("int").alias("salt")))
 
     size_ok = (F.col("b_n") > F.col("a_n")) if strict else (F.col("b_n") >= F.col("a_n"))
     cond = (size_ok
