@@ -2,18 +2,17 @@
 
 The central question of this library is whether one item set lies inside
 another.  A bare ``array`` subset condition plans as a nested-loop join over
-all pairs, so the joins here supply an equi-key themselves:
+all pairs.  Two tables of sets therefore meet in cells of items, where tasks
+compare them (:mod:`apexsets.operators.cells`).
+
+A stored index of postings (one row per item of a set) is asked in another way:
 
 * a superset of A holds every item of A, so it is enough to look for
   supersets among the sets that hold **one** chosen item of A, the *probe*;
-* the probe is A's rarest item (fewest right-side sets hold it), which keeps
-  the candidate count near the sum over sets of their rarest item's support
-  instead of the sum of squared supports;
-* postings (one row per item of a right-side set) carry only fixed-width
-  columns: set id, size and two 64-bit item signatures.  Size and signature
-  tests prune candidates without touching arrays;
-* only the pairs that pass are joined to the right side's arrays by id and
-  checked exactly with ``array_except``.
+* the probe is A's rarest item (fewest right-side sets hold it);
+* postings carry only fixed-width columns: set id, size and two 64-bit item
+  signatures.  Size and signature tests prune candidates without touching arrays;
+* the other items of the pairs that pass are looked up in the postings.
 
 Skew: one item may sit in a third of all sets.  Probe items whose support
 exceeds ``salt_rows`` are split into ``ceil(support / salt_rows)`` salt
@@ -21,7 +20,7 @@ buckets: the posting side is spread over the buckets by set id and each probing
 set is replicated to every bucket, so each candidate pair is still produced
 exactly once and no task holds a whole hot posting list.
 
-All operators take and return DataFrames; nothing is collected.
+All operators take and return DataFrames; no rows are collected.
 """
 
 from __future__ import annotations
@@ -33,9 +32,12 @@ from pyspark.sql import functions as F
 
 from ..functions.itemsets import signature, signature_subset
 from ..session import join_null_safe, stable
+from .cells import inside_neighbours, pairs_in_cells
 
 # Postings per (probe item, salt bucket) before a hot item is split further.
 DEFAULT_SALT_ROWS = 20000
+# Sets that a task holds at a time while others are looked up among them.
+DEFAULT_PART_SETS = 1000000
 
 
 def set_table(df: DataFrame, items: str = "items", by: Sequence[str] = (), key: str | None = None,
@@ -76,17 +78,21 @@ def salt_count(support_col, salt_rows: int):
 
 
 def containment_join(left: DataFrame, right: DataFrame | None, by: Sequence[str] = (), strict: bool = True,
-                     salt_rows: int = DEFAULT_SALT_ROWS, postings: DataFrame | None = None) -> DataFrame:
+                     salt_rows: int | None = None, postings: DataFrame | None = None) -> DataFrame:
     """Pairs ``(by..., sub_sid, super_sid)`` with left set ⊆ right set in the same group.
 
     ``left`` and ``right`` are outputs of :func:`set_table`.  With
     ``strict=True`` the right set must be strictly larger (``⊊``); otherwise
-    equal sets pair too (``⊆``).  A self-join with ``strict=True`` never pairs
-    a set with itself.  ``postings`` may give the right side as its postings
-    (:func:`postings_of`), for instance from a stored index, in place of ``right``.
+    equal sets pair too (``⊆``).  A self-join never pairs a set with itself.
+    ``postings`` may give the right side as its postings (:func:`postings_of`),
+    for instance from a stored index, in place of ``right``.
     """
     by = list(by)
-    post = (postings_of(right, by) if postings is None else postings)
+    if postings is None:
+        pairs = pairs_in_cells(left, right, by, strict, part_sets=salt_rows or DEFAULT_PART_SETS)
+        pairs = pairs.where("sub_sid != super_sid") if left is right else pairs
+        return pairs.join(left.select(*by, F.col("sid").alias("sub_sid")), "sub_sid").select(*by, "sub_sid", "super_sid") if by else pairs
+    post, salt_rows = postings, salt_rows or DEFAULT_SALT_ROWS
     support = post.groupBy(*by, "item").agg(F.count(F.lit(1)).alias("support"))
 
     # Probe item of each left set: its rarest item among the right side's
@@ -155,60 +161,24 @@ def rarest_items(sets: DataFrame, support: DataFrame, by: Sequence[str] = ()) ->
             .agg(F.min_by("item", s).alias("item"), F.min(s).alias("support")))
 
 
-def witness_dominated(sets: DataFrame, by: Sequence[str] = (), buckets: int = 16,
-                      min_support: int = 50) -> DataFrame:
-    """Ids of sets shown dominated by a few likely witnesses.
-
-    Only sets whose rarest item is common (at least ``min_support`` postings)
-    take part: they are the sets with long candidate lists in the full join;
-    the others are cheap there.  For every item, the largest set holding it is
-    taken in each of ``buckets`` hash buckets of set ids (a ``max_by`` that
-    aggregates map-side, so a hot item costs no more than a cold one).  A set
-    is tested against the witnesses of its rarest item that are larger and
-    pass the signature test, and then exactly.  Large sets hold many popular
-    items, so small sets of popular items are usually settled here.  A set
-    not found here may still be dominated.
-    """
-    by = list(by)
-    post = postings_of(sets, by)
-    support = post.groupBy(*by, "item").agg(F.count(F.lit(1)).alias("support"))
-    probe = rarest_items(sets, support, by).where(F.col("support") >= min_support)
-    wit = (post.join(support.where(F.col("support") >= min_support).select(*by, "item"), by + ["item"], "left_semi")
-           .groupBy(*by, "item", F.pmod(F.col("sid"), F.lit(buckets)).alias("bucket"))
-           .agg(F.max_by("sid", "n").alias("w_sid"))
-           .drop("bucket"))
-    w_sets = sets.select(F.col("sid").alias("w_sid"), F.col("n").alias("w_n"),
-                         F.col("sig1").alias("w_sig1"), F.col("sig2").alias("w_sig2"))
-    wit = wit.join(w_sets, "w_sid")
-    a = join_null_safe(probe, sets.select("sid", "n", "items", "sig1", "sig2"), ["sid"])
-    cond = ((F.col("w_n") > F.col("n"))
-            & signature_subset(F.col("sig1"), F.col("w_sig1"))
-            & signature_subset(F.col("sig2"), F.col("w_sig2")))
-    cand = (join_null_safe(a, wit, by + ["item"], condition=cond)
-            .select(*by, F.col("sid").alias("sub_sid"), F.col("w_sid").alias("super_sid"),
-                    F.col("n").alias("a_n"), F.col("items").alias("a_items"), "item"))
-    return verified_pairs(cand, post, by).select(F.col("sub_sid").alias("sid")).distinct()
-
-
-def dominated_sids(sets: DataFrame, by: Sequence[str] = (), salt_rows: int = DEFAULT_SALT_ROWS,
+def dominated_sids(sets: DataFrame, by: Sequence[str] = (), salt_rows: int = DEFAULT_PART_SETS,
                    witnesses: bool = True, witness_min_support: int = 50) -> DataFrame:
     """Ids of sets that another set of the same group strictly contains.
 
-    With ``witnesses`` a cheap first pass settles most dominated sets; the full
-    containment join then runs over the remaining sets only.  That is exact:
+    With ``witnesses`` a cheap first pass settles the sets that lie inside
+    another one of their partition, if it has ``witness_min_support`` sets or
+    more; the others are then compared with each other.  That is exact:
     a dominated set lies inside some maximal set, and no maximal set is ever
     removed by the first pass, so the remaining sets still hold a superset
     of every remaining dominated set.
     """
     if not witnesses:
-        pairs = containment_join(sets, sets, by, strict=True, salt_rows=salt_rows)
-        return pairs.select(F.col("sub_sid").alias("sid")).distinct()
-    first = stable(witness_dominated(sets, by, min_support=witness_min_support))
+        return pairs_in_cells(sets, sets, by, first=True, part_sets=salt_rows).select(F.col("sub_sid").alias("sid")).distinct()
+    first = stable(inside_neighbours(sets, by, witness_min_support))
     rest = stable(sets.join(first, "sid", "left_anti"))
-    pairs = containment_join(rest, rest, by, strict=True, salt_rows=salt_rows)
-    return first.unionByName(pairs.select(F.col("sub_sid").alias("sid")).distinct())
+    return first.unionByName(dominated_sids(rest, by, salt_rows, witnesses=False))
 
 
-def maximal_set_table(sets: DataFrame, by: Sequence[str] = (), salt_rows: int = DEFAULT_SALT_ROWS) -> DataFrame:
+def maximal_set_table(sets: DataFrame, by: Sequence[str] = (), salt_rows: int = DEFAULT_PART_SETS) -> DataFrame:
     """Rows of a :func:`set_table` that no set of the same group strictly contains."""
     return sets.join(dominated_sids(sets, by, salt_rows), "sid", "left_anti")

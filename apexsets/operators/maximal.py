@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.itemsets import itemset_text
 from ..session import stable
 from .containment import (
-    DEFAULT_SALT_ROWS,
+    DEFAULT_PART_SETS,
     containment_join,
     maximal_set_table,
     set_table,
@@ -23,7 +23,7 @@ from .containment import (
 
 
 def maximal_sets(rows: DataFrame, items: str = "items", by: Sequence[str] = (),
-                 salt_rows: int = DEFAULT_SALT_ROWS) -> DataFrame:
+                 salt_rows: int = DEFAULT_PART_SETS) -> DataFrame:
     """Distinct sets per group that no set of the same group strictly contains.
 
     Returns ``(by..., items, itemset, n)``.  Repeated rows, row order and
@@ -36,7 +36,7 @@ def maximal_sets(rows: DataFrame, items: str = "items", by: Sequence[str] = (),
 
 
 def strict_superset_pairs(rows: DataFrame, items: str = "items", by: Sequence[str] = (),
-                          salt_rows: int = DEFAULT_SALT_ROWS) -> DataFrame:
+                          salt_rows: int = DEFAULT_PART_SETS) -> DataFrame:
     """All pairs of distinct sets ``(by..., sub_items, super_items)`` with sub ⊊ super."""
     by = list(by)
     sets = set_table(rows, items, by)
@@ -47,7 +47,7 @@ def strict_superset_pairs(rows: DataFrame, items: str = "items", by: Sequence[st
 
 
 def covering_pairs(small: DataFrame, large: DataFrame, items: str = "items", by: Sequence[str] = (),
-                   strict: bool = False, salt_rows: int = DEFAULT_SALT_ROWS) -> DataFrame:
+                   strict: bool = False, salt_rows: int = DEFAULT_PART_SETS) -> DataFrame:
     """Pairs of distinct sets ``(by..., sub_items, super_items)``: a set of
     ``small`` inside a set of ``large`` (equality included unless ``strict``)."""
     by = list(by)
@@ -69,7 +69,7 @@ def merge_maximal(results: DataFrame, items: str = "items", by: Sequence[str] =
 
 
 def merge_new_sets(maximal: DataFrame, new_rows: DataFrame, items: str = "items",
-                   salt_rows: int = DEFAULT_SALT_ROWS) -> DataFrame:
+                   salt_rows: int = DEFAULT_PART_SETS) -> DataFrame:
     """Maximal sets of ``maximal`` (already maximal, e.g. yesterday's result)
     together with the sets of ``new_rows``: ``(items, itemset, n)``.
 
