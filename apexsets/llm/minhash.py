@@ -11,14 +11,17 @@
 
 Sets of similarity 0.75 share no band key with probability 0.000005.  Large
 groups of near copies never expand into all pairs: every member is first held
-against the most central member of its band group, and later rounds only look
-at pairs that no chain of confirmed links joins yet.
+against the most central member of its band group.  Texts with candidates that this
+leaves apart then meet in cells, where a task compares them and returns no more links
+than it takes to join them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +45,8 @@ PLANE_WORDS = MINIMA // 64
 DEVIATIONS = 5
 #: Members of one band group that a task compares with the group at a time.
 GROUP_SLICE = 1000
-#: Texts of one band group that a task holds in memory while others pass by.
-HELD_TEXTS = 64
+#: Texts of one part of a band group; a task holds two parts at a time.
+PART_TEXTS = 256
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -153,6 +156,54 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(_similar_in_cells, f"a {kind}, b {kind}"))
 
 
+def joining_links(groups: list, sets: list[np.ndarray]) -> list[tuple]:
+    """Links between groups of texts that hold similar sets, no more than it takes to join them.
+
+    Each text comes with the name of its group and its sorted shingle set.
+    """
+    names = list(dict.fromkeys(groups))
+    number = {name: i for i, name in enumerate(names)}
+    group = np.array([number[name] for name in groups])
+    sizes = np.array([len(x) for x in sets])
+    bounds = np.append(0, np.cumsum(sizes))
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
+    counts = np.bincount(codes)
+    starts = np.cumsum(counts) - counts
+    links, main = [], np.bincount(group).argmax()
+    for row in np.flatnonzero(group != main):
+        if group[row] == main:  # joined by now, and whatever is still apart looks for itself
+            continue
+        own = codes[bounds[row] : bounds[row + 1]]
+        ends = np.cumsum(counts[own])
+        at = np.arange(ends[-1]) + np.repeat(starts[own] - ends + counts[own], counts[own])
+        common = np.bincount(holders[at], minlength=len(sets))
+        similar = np.unique(group[100 * common >= SIMILARITY_PERCENT * (sizes[row] + sizes - common)])
+        links += [(names[group[row]], names[other]) for other in similar if other != group[row]]
+        group[np.isin(group, similar)] = main if main in similar else group[row]
+    return links
+
+
+def _joined_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the groups of each cell; rows come by cell."""
+    kind = None
+
+    def rows() -> Iterator[tuple]:
+        nonlocal kind
+        for batch in batches:
+            kind = batch.schema.field("component_id").type
+            cells, components = batch.column("cell").to_pylist(), batch.column("component_id").to_pylist()
+            for words in words_of(batch.column("text"), NON_SPACE):
+                shingles, bounds = shingle_sets(words, SHINGLE_WORDS)
+                for row, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:]), words.lo):
+                    yield cells[row], components[row], shingles[lo:hi].copy()
+
+    for _, cell in groupby(rows(), itemgetter(0)):
+        _, groups, sets = zip(*cell)
+        if links := joining_links(groups, sets):
+            yield pa.RecordBatch.from_arrays([pa.array(side, kind) for side in zip(*links)], ["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts by chains of near-duplicate links: (id_col, n_shingles, component_id, kept).
 
@@ -190,7 +241,7 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     chance = 2.0 ** -KEPT_BITS
     hit = SIMILARITY_PERCENT / 100 * (1 - chance) + chance
     doubt = DEVIATIONS * (hit * (1 - hit) / MINIMA) ** 0.5 / (1 - chance)
-    least, sure = SIMILARITY_PERCENT / 100 - doubt, SIMILARITY_PERCENT / 100
+    least = SIMILARITY_PERCENT / 100 - doubt
 
     side = lambda x: sets.select(*(F.col(c).alias(f"{c}_{x}" if c != "id" else x) for c in ("id", "sketch", "centrality")))
     leaders = (members.join(central, "id").groupBy("key")
@@ -198,25 +249,9 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     stars = (members.join(leaders, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
              .join(side("a"), "a").join(side("b"), "b").where(estimate >= least))
     stars = stars.groupBy("a").agg(F.max_by(F.struct("b", "centrality_b"), estimate).alias("best")).select("a", "best.*")
-    tested = stable(stars.select("a", "b", F.xxhash64("b", _part("a", F.col("centrality_b"), GROUP_SLICE)).alias("cell")))
-    links = stable(similar_pairs(tested, texts))
-    tested = tested.select("a", "b")
-
-    # First the best partner of each text, then some more, then all: most pairs are joined by then and need no look at their texts.
-    apart = None
-    for bound, partners in ((sure, 1), (least, 1), (least, 8), (least, None)):
-        found = connected_components(links)
-        # Links only ever join components, so the pairs that are apart now include all that are apart later.
-        apart = _pairs_apart(members, sets, found, least) if apart is None else _still_apart(apart, found)
-        apart = stable(apart.join(tested, ["a", "b"], "left_anti"))
-        pairs = apart.where(F.col("estimate") >= bound)
-        if partners:
-            pairs = pairs.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("estimate"), "b"))).where(F.col("place") <= partners)
-        pairs = stable(pairs.select("a", "b", "cell"))
-        if bound == least and pairs.isEmpty():
-            break
-        links, tested = stable(links.union(similar_pairs(pairs, texts))), pairs.select("a", "b")
-    return links
+    links = similar_pairs(stable(stars.select("a", "b", F.xxhash64("b", _part("a", F.col("centrality_b"), GROUP_SLICE)).alias("cell"))), texts)
+    found = connected_components(links)
+    return found.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(_links_apart(members, sets, found, texts, least))
 
 
 def _part(id_col: str, rows: Column, most: int) -> Column:
@@ -224,34 +259,29 @@ def _part(id_col: str, rows: Column, most: int) -> Column:
     return F.pmod(F.xxhash64(id_col), F.ceil(rows / most))
 
 
-def _pairs_apart(members: DataFrame, sets: DataFrame, found: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b, cell, estimate) of one band group that may be similar and that no links join yet."""
+def _links_apart(members: DataFrame, sets: DataFrame, found: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between the components `found` whose texts share a band group and are similar."""
     placed = members.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    split = (placed.groupBy("key", "component_id").agg(F.count("*").alias("own"))
-             .groupBy("key").agg(F.count("*").alias("components"), F.max_by("component_id", "own").alias("main"))
-             .where("components > 1").select("key", "main"))
+    split = placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low != high").select("key")
     # Sketches only travel to groups that still hold more than one component.
     placed = stable(placed.join(split, "key").join(sets.select("id", "n", "sketch", "bands"), "id"))
     slices = F.ceil(F.col("members") / GROUP_SLICE).cast("int")
-    left = (placed.where("component_id != main")
-            .select("key", "members", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "sketch", "bands", "component_id")),
-                    F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")))
-    right = placed.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "sketch", "bands", "component_id", "main")),
-                          F.pmod(F.xxhash64("id"), slices).cast("int").alias("slice"))
-    estimate = estimated_similarity(F.col("sketch_a"), F.col("sketch_b"))
-    cell = F.xxhash64("key", "slice", _part("id_a", F.col("members"), GROUP_SLICE), _part("id_b", F.col("members"), HELD_TEXTS))
-    return left.join(right, ["key", "slice"]).where(
-        (F.col("component_id_a") != F.col("component_id_b"))
-        & ((F.col("component_id_b") == F.col("main_b")) | (F.col("id_a") < F.col("id_b")))
+    side = lambda x, where: placed.select(*(F.col(c).alias(f"{c}_{x}") for c in ("key", "id", "component_id", "n", "sketch", "bands")), where.alias(f"slice_{x}"))
+    # A text goes on in a group if it has a candidate there, and none of the groups before holds both.
+    waiting = side("a", F.explode(F.sequence(F.lit(0), slices - 1))).join(
+        side("b", F.pmod(F.xxhash64("id"), slices).cast("int")),
+        (F.col("key_a") == F.col("key_b")) & (F.col("slice_a") == F.col("slice_b"))
+        & (F.col("component_id_a") != F.col("component_id_b"))
         & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILARITY_PERCENT)
-        & (estimate >= least)
-        & (F.array_intersect("bands_a", "bands_b")[0] == F.col("key"))
-    ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), cell.alias("cell"), estimate.alias("estimate"))
-
-
-def _still_apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs whose ends no links join."""
-    for end in ("a", "b"):
-        pairs = pairs.join(found.select(F.col("id").alias(end), F.col("component_id").alias(f"component_{end}")), end, "left")
-    joined = F.coalesce("component_a", "a") == F.coalesce("component_b", "b")
-    return pairs.where(~joined).select("a", "b", "cell", "estimate")
+        & (estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= least)
+        & (F.array_intersect("bands_a", "bands_b")[0] == F.col("key_a")), "left_semi")
+    waiting = waiting.select(F.col("key_a").alias("key"), F.col("id_a").alias("id"), F.col("component_id_a").alias("component_id")).distinct()
+    # Any two parts of a group meet in one cell.
+    parts = F.ceil(F.count("*").over(Window.partitionBy("key")) / PART_TEXTS).cast("int")
+    waiting = waiting.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.greatest(F.col("parts"), F.lit(2)) - 1), lambda other: other != F.col("part"))
+    cells = (waiting.withColumn("other", F.explode(others))
+             .select("id", "component_id", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("cell")))
+    kind = texts.schema["id"].dataType.simpleString()
+    return (cells.join(texts, "id").select("cell", "component_id", "text").repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(_joined_in_cells, f"a {kind}, b {kind}"))

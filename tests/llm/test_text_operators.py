@@ -14,7 +14,7 @@ from apexsets.llm.bpe import decoder, encoder
 from apexsets.llm.decontamination import benchmark_matches
 from apexsets.llm.language import language_of, learn_languages
 from apexsets.llm.lm_scoring import score_texts
-from apexsets.llm.minhash import near_duplicates
+from apexsets.llm.minhash import joining_links, near_duplicates
 from apexsets.llm.quality import class_probability, learn_quality
 from apexsets.llm.token_files import Codes, read_token_files, tokens_at, write_token_files
 from apexsets.llm.toxicity import learn_toxicity, toxicity_of
@@ -81,6 +81,14 @@ def test_near_duplicates_at_the_threshold_are_linked(spark):
     assert found.count() == 0
 
 
+def test_groups_of_near_copies_are_joined_by_few_links():
+    common = np.arange(100, dtype=np.uint64)
+    sets = [np.append(common, np.uint64(1000 + i)) for i in range(50)] + [common[:40], common[:41], common[50:]]
+    assert len(joining_links([f"text {i}" for i in range(len(sets))], sets)) == 50
+    links = joining_links([1, 1, 1, 2, 3, 4], [common[:60], common[:40], common, common[:39], common[60:], common[61:]])
+    assert sorted(map(sorted, links)) == [[1, 2], [3, 4]]
+
+
 def test_benchmark_matches(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     docs = table(spark, [None, "", f"x {item.upper()}, y", item.replace("zeta", "other"), "short one here", "short, ONE", "of of of " * 20])
