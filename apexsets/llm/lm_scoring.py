@@ -4,8 +4,8 @@ A token's probability is P(class | context) * P(token | class).  Frequent tokens
 are classes of their own; the others share classes by their last bytes.  The
 class model is a softmax over hashed context features: the word before, the two
 words before, and the word before last alone (a skip feature).  Its weights come
-from gradient updates that take turns with the tokens, so that together they use
-each one once: every task sums its gradient over its part of the corpus, the sums
+from gradient updates that take turns with the texts, so that together they use
+each token once: every task sums its gradient over its part of the corpus, the sums
 are added up in a tree, and the driver steps.  Within a class, tokens follow their
 counts in the whole corpus.
 
@@ -33,7 +33,7 @@ WORD_CLASSES = 32
 CLASSES = ENDING_CLASSES + WORD_CLASSES
 FEATURES = 3
 BUCKETS = 1 << 11
-#: Every token takes part in one of so many gradient updates.
+#: Every text takes part in one of so many gradient updates.
 UPDATES = 4
 LARGEST_STEP = 1.5
 #: Most tokens in the table that goes to every task.
@@ -101,13 +101,12 @@ def _gradient(model: ClassModel, update: int) -> Callable:
         seen = np.zeros((FEATURES * BUCKETS, CLASSES), np.float32)
         expected = np.zeros_like(seen)
         for batch in batches:
-            for words in words_of(batch.column("text"), NON_SPACE):
+            for words in words_of(batch.column("text").take(pa.array(np.arange(update, len(batch), UPDATES))), NON_SPACE):
                 tokens, bounds, shapes = tokens_of(words)
-                some = np.arange((words.lo + update) % UPDATES, len(tokens), UPDATES)
-                contexts = contexts_of(tokens, bounds)[some]
-                classes, _ = model.classes_of(tokens[some], shapes[some])
+                contexts = contexts_of(tokens, bounds)
+                classes, _ = model.classes_of(tokens, shapes)
                 seen += np.bincount((contexts * CLASSES + classes[:, None]).ravel(), minlength=seen.size).reshape(seen.shape)
-                for lo in range(0, len(some), _BLOCK):
+                for lo in range(0, len(tokens), _BLOCK):
                     block = contexts[lo : lo + _BLOCK]
                     shares = np.exp(model.log_shares(block))
                     for column in block.T:
@@ -136,6 +135,14 @@ def _tree_sum(rows: DataFrame, parts: int) -> np.ndarray:
     return np.frombuffer(rows.first()[0], np.float32).reshape(2, FEATURES * BUCKETS, CLASSES)
 
 
+def gradient_step(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """A step along the gradient of the log-likelihood, seen - expected, over its curvature in each weight.
+
+    A token's FEATURES weights share the step.
+    """
+    return np.clip((seen - expected) / (expected + 1), -LARGEST_STEP, LARGEST_STEP) / FEATURES
+
+
 @dataclass
 class Vocabulary:
     counts: DataFrame  # token, shape, n
@@ -176,8 +183,7 @@ def fit(texts: DataFrame) -> tuple[Vocabulary, ClassModel]:
     parts = texts.rdd.getNumPartitions()
     for update in range(UPDATES if tokens else 0):
         seen, expected = _tree_sum(texts.mapInArrow(_gradient(model, update), "sums binary"), parts)
-        # The gradient is seen - expected; dividing by its own scale gives the step of iterative scaling.
-        model.weights += np.clip(np.log((seen + 1) / (expected + 1)), -LARGEST_STEP, LARGEST_STEP) / FEATURES * (2 if update == 0 else 1)
+        model.weights += gradient_step(seen, expected) * (2 if update == 0 else 1)
     return vocabulary, model
 
 

@@ -207,6 +207,12 @@ def test_language_model_learns_from_every_token():
     assert (seen == wanted).all() and expected == pytest.approx(wanted, abs=0.001)
 
 
+def test_language_model_steps_along_the_gradient():
+    expected = np.array([1.0, 4.0, 20.0])
+    step = lambda change: lm_scoring.gradient_step(expected + change, expected)
+    assert step(0.0) == pytest.approx(0) and step(1.0) == pytest.approx(2 * step(0.5)) and step(-1.0) == pytest.approx(-step(1.0))
+
+
 def test_rows_without_an_id_keep_their_own_score_when_tokens_outgrow_the_table(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FREQUENT_TOKENS", 2)
     texts = ["a b c", "a b d d", "e"]
