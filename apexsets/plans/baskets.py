@@ -360,14 +360,15 @@ def unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def maximal_sets_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each maximal set with its items' catalog names (in item order, null
     when unknown), its departments and the number of unknown items."""
-    m = Baskets(spark, data_dir).maximal()
+    m = stable(Baskets(spark, data_dir).maximal().withColumn("sid", F.monotonically_increasing_id()))
     catalog = read_table(spark, data_dir, "item_catalog").select("item", "name", "dept")
-    per_item = (m.select("itemset", F.posexplode("items").alias("pos", "item"))
+    per_item = (m.select("sid", F.posexplode("items").alias("pos", "item"))
                 .join(catalog, "item", "left"))
-    return (per_item.groupBy("itemset")
+    return (per_item.groupBy("sid")
             .agg(F.array_sort(F.collect_list(F.struct("pos", "name"))).alias("named"),
                  F.array_sort(F.collect_set("dept")).alias("depts"),
                  F.sum(F.when(F.col("name").isNull(), 1).otherwise(0)).alias("unknown"))
+            .join(m.select("sid", "itemset"), "sid")
             .select("itemset", F.col("named.name").alias("names"), "depts", F.col("unknown").cast("bigint")))
 
 
