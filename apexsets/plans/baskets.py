@@ -380,10 +380,12 @@ def _bundle_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bundle_pairs(spark: SparkSession, data_dir: str, b: Baskets) -> DataFrame:
-    bsets = _bundle_sets(spark, data_dir)
-    pairs = covering_pairs(bsets, b.rows())
-    return (pairs.join(bsets.select("bundle_id", F.col("items").alias("sub_items")), "sub_items")
-            .join(b.rows().select("id", F.col("items").alias("super_items")), "super_items")
+    """Pairs of a bundle and a current basket that holds it: ``(bundle_id, id)``."""
+    bundles = _bundle_sets(spark, data_dir)
+    small, large = set_table(bundles), set_table(b.rows())
+    return (containment_join(small, large, strict=False)
+            .join(_with_set_id(bundles, small).select(F.col("sid").alias("sub_sid"), "bundle_id"), "sub_sid")
+            .join(_with_set_id(b.rows(), large).select(F.col("sid").alias("super_sid"), "id"), "super_sid")
             .select("bundle_id", "id"))
 
 
