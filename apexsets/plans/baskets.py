@@ -380,18 +380,18 @@ def _bundle_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bundle_pairs(spark: SparkSession, data_dir: str, b: Baskets) -> DataFrame:
-    """Pairs of a bundle and a current basket that holds it: ``(bundle_id, id)``."""
+    """Pairs of a bundle and a current basket that holds it: ``(bundle_id, id, user_id)``."""
     bundles = _bundle_sets(spark, data_dir)
     small, large = set_table(bundles), set_table(b.rows())
     return (containment_join(small, large, strict=False)
             .join(_with_set_id(bundles, small).select(F.col("sid").alias("sub_sid"), "bundle_id"), "sub_sid")
-            .join(_with_set_id(b.rows(), large).select(F.col("sid").alias("super_sid"), "id"), "super_sid")
-            .select("bundle_id", "id"))
+            .join(_with_set_id(b.rows(), large).select(F.col("sid").alias("super_sid"), "id", "user_id"), "super_sid")
+            .select("bundle_id", "id", "user_id"))
 
 
 def bundle_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each promoted bundle paired with every current basket holding all its items."""
-    return _bundle_pairs(spark, data_dir, Baskets(spark, data_dir))
+    return _bundle_pairs(spark, data_dir, Baskets(spark, data_dir)).select("bundle_id", "id")
 
 
 def bundle_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,7 +399,7 @@ def bundle_support(spark: SparkSession, data_dir: str) -> DataFrame:
     and distinct users hold all its items."""
     b = Baskets(spark, data_dir)
     bundles = read_table(spark, data_dir, "bundles")
-    pairs = _bundle_pairs(spark, data_dir, b).join(b.rows().select("id", "user_id"), "id")
+    pairs = _bundle_pairs(spark, data_dir, b)
     counts = pairs.groupBy("bundle_id").agg(F.count(F.lit(1)).alias("baskets"), F.count_distinct("user_id").alias("users"))
     status = line_status("line")
     return (bundles.join(counts, "bundle_id", "left")
