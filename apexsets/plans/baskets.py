@@ -21,8 +21,8 @@ from ..functions.itemsets import (
     STATUS_VALID,
     utc_date,
 )
-from ..operators.containment import containment_join, set_table
-from ..operators.maximal import covering_pairs, maximal_sets as maximal_of, strict_superset_pairs
+from ..operators.containment import containment_join, covered_sids, set_table
+from ..operators.maximal import maximal_sets as maximal_of, strict_superset_pairs
 from ..session import stable
 from ..sources.feed import canonical_rows, current_baskets, quarantine, read_feed, read_table
 
@@ -452,8 +452,9 @@ def uncovered_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current baskets that no published result set covers."""
     b = Baskets(spark, data_dir)
     rows = b.rows()
-    covered = covering_pairs(rows, _published(spark, data_dir)).select(F.col("sub_items").alias("items")).distinct()
-    return rows.join(covered, "items", "left_anti").select("id", "itemset", "n")
+    sets = set_table(rows)
+    covered = covered_sids(sets, set_table(_published(spark, data_dir)))
+    return _with_set_id(rows, sets).join(covered, "sid", "left_anti").select("id", "itemset", "n")
 
 
 # -- feed quality -----------------------------------------------------------------
