@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.itemsets import STATUS_VALID, itemset_text, parse_items, set_size, trim_ends
-from ..operators.maximal import maximal_sets as maximal_of, strict_superset_pairs
+from ..operators.containment import dominated_sids, set_table
+from ..operators.maximal import maximal_sets as maximal_of
 from ..session import stable
 from ..sources.feed import canonical_rows, read_table
 from ..sources.landing import (
@@ -148,7 +149,8 @@ def verify_published_result(spark: SparkSession, data_dir: str) -> DataFrame:
     tab = tab_to_plain_core(read_landed_table(spark, data_dir)).select("line")
     left = maximal_of(_parsed(tab.withColumn("status", F.lit(STATUS_VALID)), []))
     pub = stable(canonical_rows(read_table(spark, data_dir, "prior_results"), []))
-    nonmax = (strict_superset_pairs(pub).select(itemset_text("sub_items").alias("itemset")).distinct()
+    sets = set_table(pub)
+    nonmax = (sets.join(dominated_sids(sets), "sid", "left_semi").select(itemset_text("items").alias("itemset"))
               .withColumn("nm", F.lit(True)))
     rec = reconcile_sets(left, pub)
     return (rec.join(nonmax, "itemset", "left")

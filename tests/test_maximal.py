@@ -4,8 +4,10 @@ import random
 
 import pytest
 from apexsets.functions.itemsets import canonical_items
-from apexsets.operators.containment import containment_join, dominated_sids, set_table
+from apexsets.operators.containment import containment_join, covered_sids, dominated_sids, set_table
 from apexsets.operators.maximal import maximal_sets, strict_superset_pairs
+from apexsets.plans import baskets
+from apexsets.plans.landing import verify_published_result
 from brute import maximal, strict_pairs
 
 SMALL_CASES = {
@@ -125,3 +127,16 @@ def test_merge_new_sets_against_brute_force(spark, seed):
     new = spark.createDataFrame([(i, s) for i, s in enumerate(new_fam)], "id long, items array<bigint>")
     got = {frozenset(r.items) for r in merge_new_sets(old, new).collect()}
     assert got == maximal(old_fam + new_fam)
+
+
+def test_covered_sets_are_found_without_all_pairs(spark):
+    small = set_table(_frame(spark, ["1 2", "3", "1 2 3", "4", "9 10"]))
+    large = set_table(_frame(spark, ["1 2 5", "1 2 6", "1 2 3", "4", "10"]))
+    covered = small.join(covered_sids(small, large), "sid").select("items").collect()
+    assert sorted(r["items"] for r in covered) == [[1, 2], [1, 2, 3], [3], [4]]
+
+
+@pytest.mark.parametrize("query", [baskets.maximal_sets_named, baskets.bundle_support, baskets.uncovered_baskets, verify_published_result])
+def test_joins_of_many_rows_carry_ids_and_not_whole_sets(spark, sf0001, query):
+    plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sub_items" not in plan and "Aggregate [itemset" not in plan
