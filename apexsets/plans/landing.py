@@ -63,7 +63,8 @@ def maximal_lines_job_core(lines: DataFrame) -> DataFrame:
 
 def maximal_rows_generated_ids_job_core(lines: DataFrame) -> DataFrame:
     """Valid plain lines whose set is maximal, repeats included, with generated ids."""
-    rows = with_generated_ids(_parsed(parse_plain(lines), ["file", "line_no", "line"]))
+    valid = parse_plain(lines).where(F.col("status") == STATUS_VALID).select("file", "line_no", "line", "status")
+    rows = _parsed(with_generated_ids(valid), ["file", "line_no", "id", "line"])
     return (_maximal_records(rows)
             .select("file", "line_no", "id", trim_ends("line").alias("line"), "itemset"))
 
