@@ -71,7 +71,7 @@ def maximal_rows_generated_ids_job_core(lines: DataFrame) -> DataFrame:
 
 def maximal_rows_job_core(lines: DataFrame) -> DataFrame:
     """Keyed records whose set no record strictly contains, given ids and repeats kept."""
-    rows = stable(_parsed(parse_keyed(lines), ["file", "line_no", "id", "line"]))
+    rows = _parsed(parse_keyed(lines), ["file", "line_no", "id", "line"])
     return (_maximal_records(rows)
             .select("file", "line_no", "id", trim_ends("line").alias("line"), "itemset"))
 
