@@ -56,7 +56,7 @@ def maximal_sets_job_core(lines: DataFrame) -> DataFrame:
 
 def maximal_lines_job_core(lines: DataFrame) -> DataFrame:
     """Each distinct spelling of a valid plain line whose set is maximal."""
-    rows = stable(_parsed(parse_plain(lines), ["file", "line_no", "line"]))
+    rows = _parsed(parse_plain(lines), ["file", "line_no", "line"])
     return (_maximal_records(rows)
             .select(trim_ends("line").alias("line"), "itemset").distinct())
 

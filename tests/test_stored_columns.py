@@ -16,6 +16,7 @@ def stored_columns(monkeypatch, module, query, spark, folder):
 @pytest.mark.parametrize("query,stored", [
     (landing.maximal_rows_generated_ids_job, [{"file", "line_no", "line", "status", "id"}]),
     (landing.maximal_rows_job, []),
+    (landing.maximal_lines_job, []),
 ])
 def test_file_jobs_store_only_generated_ids(spark, sf0001, monkeypatch, query, stored):
     assert stored_columns(monkeypatch, landing, query, spark, sf0001) == stored
