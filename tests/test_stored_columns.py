@@ -1,6 +1,7 @@
 """Jobs store no column that follows from the others."""
 
 import pytest
+from apexsets.operators.containment import set_table
 from apexsets.plans import landing
 from apexsets.session import stable
 
@@ -20,3 +21,7 @@ def stored_columns(monkeypatch, module, query, spark, folder):
 ])
 def test_file_jobs_store_only_generated_ids(spark, sf0001, monkeypatch, query, stored):
     assert stored_columns(monkeypatch, landing, query, spark, sf0001) == stored
+
+
+def test_sets_are_stored_without_signatures(spark):
+    assert set(set_table(spark.createDataFrame([([1, 2],)], "items array<bigint>")).columns) == {"items", "sid", "n"}
