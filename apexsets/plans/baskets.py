@@ -50,9 +50,10 @@ class Baskets:
 
     def rows(self) -> DataFrame:
         """:meth:`parsed`, checkpointed once for queries that read it in
-        several branches."""
+        several branches.  The canonical text is not stored, since it follows
+        from the items."""
         if self._rows is None:
-            self._rows = stable(self.parsed())
+            self._rows = stable(self.parsed().drop("itemset")).withColumn("itemset", itemset_text("items"))
         return self._rows
 
     def canonical(self) -> DataFrame:
@@ -61,7 +62,8 @@ class Baskets:
     def maximal(self) -> DataFrame:
         """Distinct maximal sets ``(items, itemset, n)``, pinned once computed."""
         if self._maximal is None:
-            self._maximal = stable(maximal_of(self.rows()))
+            found = stable(maximal_of(self.rows()).select("items", "n"))
+            self._maximal = found.select("items", itemset_text("items").alias("itemset"), "n")
         return self._maximal
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 from apexsets.operators.containment import set_table
-from apexsets.plans import landing
+from apexsets.plans import baskets, landing
 from apexsets.session import stable
 
 
@@ -25,3 +25,11 @@ def test_file_jobs_store_only_generated_ids(spark, sf0001, monkeypatch, query, s
 
 def test_sets_are_stored_without_signatures(spark):
     assert set(set_table(spark.createDataFrame([([1, 2],)], "items array<bigint>")).columns) == {"items", "sid", "n"}
+
+
+@pytest.mark.parametrize("query,tables", [
+    (baskets.count_maximal, 2),
+])
+def test_basket_queries_store_sets_once_and_without_their_text(spark, sf0001, monkeypatch, query, tables):
+    stored = stored_columns(monkeypatch, baskets, query, spark, sf0001)
+    assert len(stored) == tables and not any("itemset" in columns for columns in stored)
