@@ -60,9 +60,13 @@ class Baskets:
         return self.parsed().select("id", "items", "n", "itemset")
 
     def maximal(self) -> DataFrame:
-        """Distinct maximal sets ``(items, itemset, n)``, pinned once computed."""
+        """Distinct maximal sets ``(items, itemset, n)``, pinned once computed.
+
+        They read the feed only once, so rows are not pinned for them; call
+        :meth:`rows` first where a query needs both.
+        """
         if self._maximal is None:
-            found = stable(maximal_of(self.rows()).select("items", "n"))
+            found = stable(maximal_of(self.parsed() if self._rows is None else self._rows).select("items", "n"))
             self._maximal = found.select("items", itemset_text("items").alias("itemset"), "n")
         return self._maximal
 
