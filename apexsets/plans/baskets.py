@@ -262,7 +262,7 @@ def top_largest_maximal(spark: SparkSession, data_dir: str, k: int = 100) -> Dat
     item order, with the number of baskets holding each."""
     b = Baskets(spark, data_dir)
     top = b.maximal().orderBy(F.col("n").desc(), F.col("items").asc()).limit(k)
-    holders = (b.rows().join(top.select("itemset"), "itemset", "left_semi")
+    holders = (b.parsed().join(top.select("itemset"), "itemset", "left_semi")
                .groupBy("itemset").agg(F.count(F.lit(1)).alias("holders")))
     ranked = top.join(holders, "itemset", "left")
     w = Window.orderBy(F.col("n").desc(), F.col("items").asc())

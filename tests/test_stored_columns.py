@@ -30,6 +30,7 @@ def test_sets_are_stored_without_signatures(spark):
 @pytest.mark.parametrize("query,tables", [
     (baskets.reconcile_published, 1),
     (baskets.maximal_sets_per_channel, 0),
+    (baskets.top_largest_maximal, 1),
     (baskets.count_maximal, 2),
 ])
 def test_basket_queries_store_sets_once_and_without_their_text(spark, sf0001, monkeypatch, query, tables):
