@@ -1,8 +1,10 @@
-"""Jobs store no column that follows from the others."""
+"""Jobs store no column that follows from the others, and list no pairs where a yes or no will do."""
 
 import pytest
+from apexsets.operators import maximal
 from apexsets.operators.containment import set_table
 from apexsets.plans import baskets, landing
+from apexsets.plans.feed_jobs import expire_old_baskets_job
 from apexsets.session import stable
 
 
@@ -36,3 +38,12 @@ def test_sets_are_stored_without_signatures(spark):
 def test_basket_queries_store_sets_once_and_without_their_text(spark, sf0001, monkeypatch, query, tables):
     stored = stored_columns(monkeypatch, baskets, query, spark, sf0001)
     assert len(stored) == tables and not any("itemset" in columns for columns in stored)
+
+
+@pytest.mark.parametrize("query", [expire_old_baskets_job])
+def test_no_pairs_are_listed(spark, sf0001, monkeypatch, query):
+    def listed(*args, **options):
+        raise AssertionError("lists all pairs")
+
+    monkeypatch.setattr(maximal, "containment_join", listed)
+    assert query(spark, sf0001).count() > 0
