@@ -3,7 +3,7 @@
 import pytest
 from apexsets.operators import maximal
 from apexsets.operators.containment import set_table
-from apexsets.plans import baskets, landing
+from apexsets.plans import baskets, landing, structure
 from apexsets.plans.feed_jobs import expire_old_baskets_job
 from apexsets.session import stable
 
@@ -40,7 +40,7 @@ def test_basket_queries_store_sets_once_and_without_their_text(spark, sf0001, mo
     assert len(stored) == tables and not any("itemset" in columns for columns in stored)
 
 
-@pytest.mark.parametrize("query", [expire_old_baskets_job])
+@pytest.mark.parametrize("query", [structure.maximal_layers, expire_old_baskets_job])
 def test_no_pairs_are_listed(spark, sf0001, monkeypatch, query):
     def listed(*args, **options):
         raise AssertionError("lists all pairs")
