@@ -39,3 +39,10 @@ def test_stored_sets_take_few_bytes_an_item(spark):
     stored = set_table(df)
     size = sum(os.path.getsize(f.removeprefix("file:")) for f in stored.inputFiles())
     assert 0 < size < 2 * stored.select(F.sum("n")).first()[0]
+
+
+def test_item_cover_reads_no_other_columns_of_the_feed(spark, feed_dir, monkeypatch):
+    kept, read = [], baskets.current_baskets
+    monkeypatch.setattr(baskets, "current_baskets", lambda feed, keep: kept.append(list(keep)) or read(feed, keep))
+    assert structure.cover_all_items(spark, feed_dir).agg(F.sum("new_items")).first()[0] == 46
+    assert kept == [[]]
