@@ -263,10 +263,10 @@ def duplicate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets, distinct sets and maximal sets per set size."""
-    b = Baskets(spark, data_dir)
-    per_n = (b.rows().groupBy("n")
-             .agg(F.count(F.lit(1)).alias("baskets"), F.count_distinct("itemset").alias("sets")))
-    maxi = b.maximal().groupBy("n").agg(F.count(F.lit(1)).alias("maximal"))
+    rows = Baskets(spark, data_dir, []).parsed()
+    sets = stable(rows.groupBy("items", "n").agg(F.count(F.lit(1)).alias("baskets")).withColumn("sid", F.monotonically_increasing_id()))
+    per_n = sets.groupBy("n").agg(F.sum("baskets").alias("baskets"), F.count(F.lit(1)).alias("sets"))
+    maxi = maximal_set_table(set_table(sets, key="sid")).groupBy("n").agg(F.count(F.lit(1)).alias("maximal"))
     return (per_n.join(maxi, "n", "left")
             .select("n", F.col("baskets").cast("bigint"), F.col("sets").cast("bigint"),
                     F.coalesce("maximal", F.lit(0)).cast("bigint").alias("maximal")))

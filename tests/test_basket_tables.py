@@ -46,3 +46,8 @@ def test_item_cover_reads_no_other_columns_of_the_feed(spark, feed_dir, monkeypa
     monkeypatch.setattr(baskets, "current_baskets", lambda feed, keep: kept.append(list(keep)) or read(feed, keep))
     assert structure.cover_all_items(spark, feed_dir).agg(F.sum("new_items")).first()[0] == 46
     assert kept == [[]]
+
+
+def test_size_histogram_stores_each_set_once(spark, feed_dir, monkeypatch):
+    tables = tables_of(monkeypatch, baskets, lambda: baskets.set_size_histogram(spark, feed_dir))
+    assert tables == [{"items", "n", "baskets", "sid"}]
