@@ -51,3 +51,7 @@ def test_item_cover_reads_no_other_columns_of_the_feed(spark, feed_dir, monkeypa
 def test_size_histogram_stores_each_set_once(spark, feed_dir, monkeypatch):
     tables = tables_of(monkeypatch, baskets, lambda: baskets.set_size_histogram(spark, feed_dir))
     assert tables == [{"items", "n", "baskets", "sid"}]
+
+
+def test_dominated_rows_store_ids_and_sets_only(spark, feed_dir, monkeypatch):
+    assert tables_of(monkeypatch, baskets, lambda: baskets.dominated_rows(spark, feed_dir)) == [{"id", "items", "n"}]
