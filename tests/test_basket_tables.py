@@ -55,3 +55,8 @@ def test_size_histogram_stores_each_set_once(spark, feed_dir, monkeypatch):
 
 def test_dominated_rows_store_ids_and_sets_only(spark, feed_dir, monkeypatch):
     assert tables_of(monkeypatch, baskets, lambda: baskets.dominated_rows(spark, feed_dir)) == [{"id", "items", "n"}]
+
+
+def test_largest_covers_come_first(spark, feed_dir):
+    covers = baskets.row_to_maximal(spark, feed_dir)
+    assert covers.count() == 400 and falls_in_partitions(covers, F.size(F.split("cover", " ")))
