@@ -60,3 +60,8 @@ def test_dominated_rows_store_ids_and_sets_only(spark, feed_dir, monkeypatch):
 def test_largest_covers_come_first(spark, feed_dir):
     covers = baskets.row_to_maximal(spark, feed_dir)
     assert covers.count() == 400 and falls_in_partitions(covers, F.size(F.split("cover", " ")))
+
+
+def test_coverage_does_not_join_pairs_to_baskets(spark, feed_dir):
+    plan = baskets.maximal_coverage(spark, feed_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
