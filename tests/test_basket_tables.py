@@ -65,3 +65,13 @@ def test_largest_covers_come_first(spark, feed_dir):
 def test_coverage_does_not_join_pairs_to_baskets(spark, feed_dir):
     plan = baskets.maximal_coverage(spark, feed_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+def test_frontier_looks_sets_up_without_joining_them(spark, feed_dir):
+    from apexsets.operators.frontier import beaten_postings
+
+    sets = set_table(spark.createDataFrame([([1, 2, 9],), ([2, 3, 9],), ([4, 9],)], "items array<bigint>"))
+    beaten = beaten_postings(sets, part_sets=1)
+    assert "Join" not in beaten._jdf.queryExecution().optimizedPlan().toString()
+    found = beaten.join(sets, "sid").select("items", "item").collect()
+    assert sorted((r["items"], r["item"]) for r in found) == [([1, 2, 9], 2), ([4, 9], 9)]
