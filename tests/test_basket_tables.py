@@ -75,3 +75,9 @@ def test_frontier_looks_sets_up_without_joining_them(spark, feed_dir):
     assert "Join" not in beaten._jdf.queryExecution().optimizedPlan().toString()
     found = beaten.join(sets, "sid").select("items", "item").collect()
     assert sorted((r["items"], r["item"]) for r in found) == [([1, 2, 9], 2), ([4, 9], 9)]
+
+
+def test_surviving_ids_build_no_suffixes(spark, feed_dir):
+    survivors = structure.surviving_ids(spark, feed_dir)
+    assert "array_join" not in survivors._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.id for r in survivors.collect()} == {r.id for r in baskets.maximal_rows(spark, feed_dir).collect()}
