@@ -81,3 +81,10 @@ def test_surviving_ids_build_no_suffixes(spark, feed_dir):
     survivors = structure.surviving_ids(spark, feed_dir)
     assert "array_join" not in survivors._jdf.queryExecution().optimizedPlan().toString()
     assert {r.id for r in survivors.collect()} == {r.id for r in baskets.maximal_rows(spark, feed_dir).collect()}
+
+
+def test_feed_job_keeps_its_steps_in_compressed_tables(spark, feed_dir, monkeypatch):
+    files, store = [], feed_jobs.stable
+    monkeypatch.setattr(feed_jobs, "stable", lambda df: files.append((out := store(df)).inputFiles()) or out)
+    assert feed_jobs.feed_maximal_rows_job(spark, feed_dir).count() > 0
+    assert len(files) == 2 and all(files)
