@@ -88,3 +88,7 @@ def test_feed_job_keeps_its_steps_in_compressed_tables(spark, feed_dir, monkeypa
     monkeypatch.setattr(feed_jobs, "stable", lambda df: files.append((out := store(df)).inputFiles()) or out)
     assert feed_jobs.feed_maximal_rows_job(spark, feed_dir).count() > 0
     assert len(files) == 2 and all(files)
+
+
+def test_item_postings_of_the_largest_sets_come_first(spark, feed_dir):
+    assert falls_in_partitions(baskets.item_postings(spark, feed_dir), F.col("n"))
