@@ -92,3 +92,14 @@ def test_feed_job_keeps_its_steps_in_compressed_tables(spark, feed_dir, monkeypa
 
 def test_item_postings_of_the_largest_sets_come_first(spark, feed_dir):
     assert falls_in_partitions(baskets.item_postings(spark, feed_dir), F.col("n"))
+
+
+def test_item_counts_do_not_read_earlier_pairs_for_each_batch(spark, feed_dir, tmp_path, monkeypatch):
+    def read_again(*args, **options):
+        raise AssertionError("reads earlier batches")
+
+    with monkeypatch.context() as while_running:
+        while_running.setattr(stream, "_read_batches", read_again)
+        stream.item_support_stream(spark, f"{feed_dir}/basket_feed.parquet", str(tmp_path), files_per_batch=1)
+    counts = stream.read_item_support(spark, str(tmp_path))
+    assert counts.where("rows != ids").count() == 0 and counts.count() == 46
